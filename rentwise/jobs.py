@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentwise.plans import marts
+from rentwise.plans import analyses, marts
 from rentwise.plans.warehouse import Warehouse
 
 
@@ -145,3 +145,74 @@ def mart_host_neighbourhood_corrected(spark: SparkSession, data_dir: str) -> Dat
     """Monthly hosts and active revenue per host area, suburbs matched ignoring case."""
     wh = _wh(spark, data_dir)
     return marts.mart_host_neighbourhood(wh.enriched_fact, wh.silver_lga_suburbs, marts.CORRECTED)
+
+
+# Analyses ----------------------------------------------------------------------
+
+
+def _area_mart(wh: Warehouse, semantics: str) -> DataFrame:
+    return marts.mart_listing_neighbourhood(wh.enriched_fact, semantics)
+
+
+def _type_mart(wh: Warehouse, semantics: str) -> DataFrame:
+    return marts.mart_property_type(wh.enriched_fact, semantics)
+
+
+def revenue_extremes_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Census profile of the three highest- and lowest-revenue areas, as the original SQL ranks them."""
+    wh = _wh(spark, data_dir)
+    return analyses.revenue_extremes_demographics(_area_mart(wh, marts.LITERAL), wh.dim_lga_suburb, wh.dim_census, marts.LITERAL)
+
+
+def revenue_extremes_demographics_corrected(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Census profile of the top and bottom k areas over the last twelve months."""
+    wh = _wh(spark, data_dir)
+    return analyses.revenue_extremes_demographics(_area_mart(wh, marts.CORRECTED), wh.dim_lga_suburb, wh.dim_census, marts.CORRECTED, k)
+
+
+def age_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of area median age with mean monthly revenue per active listing."""
+    wh = _wh(spark, data_dir)
+    return analyses.age_revenue_correlation(_area_mart(wh, marts.LITERAL), wh.dim_lga_suburb, wh.dim_census, marts.LITERAL)
+
+
+def age_revenue_correlation_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same correlation over the last twelve months, names matched ignoring case."""
+    wh = _wh(spark, data_dir)
+    return analyses.age_revenue_correlation(_area_mart(wh, marts.CORRECTED), wh.dim_lga_suburb, wh.dim_census, marts.CORRECTED)
+
+
+def best_listing_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing type's stays and revenue in the five best-earning areas, as the original SQL picks them."""
+    wh = _wh(spark, data_dir)
+    return analyses.best_listing_types(_area_mart(wh, marts.LITERAL), _type_mart(wh, marts.LITERAL), marts.LITERAL)
+
+
+def best_listing_types_corrected(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The listing type with the most stays in each of the top k areas."""
+    wh = _wh(spark, data_dir)
+    return analyses.best_listing_types(_area_mart(wh, marts.CORRECTED), _type_mart(wh, marts.CORRECTED), marts.CORRECTED, k)
+
+
+def host_lga_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-listing hosts in one area or several, as the original SQL counts them."""
+    wh = _wh(spark, data_dir)
+    return analyses.host_lga_concentration(wh.fact_listings, wh.dim_property, marts.LITERAL)
+
+
+def host_lga_concentration_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts with several distinct listings in one area or several."""
+    wh = _wh(spark, data_dir)
+    return analyses.host_lga_concentration(wh.fact_listings, wh.dim_property, marts.CORRECTED)
+
+
+def mortgage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of single-listing hosts covering the area mortgage, as the original SQL counts it."""
+    wh = _wh(spark, data_dir)
+    return analyses.mortgage_coverage(wh.fact_listings, wh.dim_property, wh.dim_census, wh.dim_lga_suburb, marts.LITERAL)
+
+
+def mortgage_coverage_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of single-listing hosts whose last-twelve-month revenue covers the area mortgage."""
+    wh = _wh(spark, data_dir)
+    return analyses.mortgage_coverage(wh.fact_listings, wh.dim_property, wh.dim_census, wh.dim_lga_suburb, marts.CORRECTED)
