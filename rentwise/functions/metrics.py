@@ -25,13 +25,12 @@ def round_div(num: Column | str, den: Column | str, places: int = 2, num_scale:
 
     The quotient is computed exactly in integers, so a mean such as
     100 / 20001 rounds to 0.00 rather than through a six-place decimal to
-    0.01. ``num`` may carry up to ``num_scale`` decimals (prices carry two);
-    ``den`` is an integral count or amount. NULL when either side is NULL or
-    ``den`` is 0.
+    0.01. ``num`` and ``den`` may each carry up to ``num_scale`` decimals
+    (prices carry two); both are scaled to exact integers first. NULL when
+    either side is NULL or ``den`` is 0.
     """
     n = _as_integer(_col(num), num_scale)
-    # Scale the divisor too, so n / d is still the quotient asked for.
-    d = (_col(den).cast("decimal(38,0)") * F.lit(10**num_scale)).cast("decimal(38,0)")
+    d = _as_integer(_col(den), num_scale)
     top = F.abs(n) * F.lit(2 * 10**places) + F.abs(d)
     # Integral division of non-negative integers: a rounded mean or ratio, so
     # the quotient fits a long even when the sums are large.

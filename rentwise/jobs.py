@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentwise.plans import analyses, marts
+from rentwise.plans import activity, analyses, approx, marts, quality, revenue
+from rentwise.sources import tables
 from rentwise.plans.warehouse import Warehouse
 
 
@@ -216,3 +217,160 @@ def mortgage_coverage_corrected(spark: SparkSession, data_dir: str) -> DataFrame
     """Share of single-listing hosts whose last-twelve-month revenue covers the area mortgage."""
     wh = _wh(spark, data_dir)
     return analyses.mortgage_coverage(wh.fact_listings, wh.dim_property, wh.dim_census, wh.dim_lga_suburb, marts.CORRECTED)
+
+
+# Data quality ---------------------------------------------------------------------
+
+
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_table(spark, data_dir, tables.LISTING_SCRAPES)
+
+
+def landing_file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: rows, duplicates, late rows, unparsable prices, missing availability."""
+    return quality.landing_file_quality_report(_landed(spark, data_dir))
+
+
+def duplicate_and_conflicting_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing scrapes delivered more than once, exact or conflicting."""
+    return quality.duplicate_and_conflicting_scrapes(_landed(spark, data_dir))
+
+
+def late_scrape_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered in a monthly file other than their scrape month."""
+    return quality.late_scrape_rows(_landed(spark, data_dir))
+
+
+def unmapped_areas_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area and suburb names that no lookup resolves."""
+    wh = _wh(spark, data_dir)
+    return quality.unmapped_areas_report(wh.bronze_listings, wh.silver_lga_codes, wh.silver_lga_suburbs)
+
+
+def suburb_area_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suburbs that the lookup places in more than one area."""
+    return quality.suburb_area_ambiguity(_wh(spark, data_dir).silver_lga_suburbs)
+
+
+# Activity -------------------------------------------------------------------------
+
+
+def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sighting, months seen and missed, still listed."""
+    return activity.listing_lifecycle(_wh(spark, data_dir).silver_listings)
+
+
+def listing_churn_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings present, new and gone per area and month."""
+    return activity.listing_churn_by_area_month(_wh(spark, data_dir).silver_property)
+
+
+def price_change_by_listing_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month nightly price change per listing."""
+    return activity.price_change_by_listing_month(_wh(spark, data_dir).silver_listings)
+
+
+def review_activity_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New reviews per area and month from review-count growth."""
+    return activity.review_activity_by_area_month(_wh(spark, data_dir).bronze_listings)
+
+
+def listing_state_as_of(spark: SparkSession, data_dir: str, as_of: str = "2021-01-01") -> DataFrame:
+    """Every listing's attributes as they stood on a date."""
+    return activity.listing_state_as_of(_wh(spark, data_dir).property_history, as_of)
+
+
+def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute changes between consecutive host and listing versions."""
+    wh = _wh(spark, data_dir)
+    return activity.attribute_change_log(wh.host_history, wh.property_history)
+
+
+def superhost_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts gaining and losing superhost status per month."""
+    return activity.superhost_transitions(_wh(spark, data_dir).host_history)
+
+
+# Revenue and market mix -------------------------------------------------------------
+
+
+def listing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated revenue per listing over its active months."""
+    return revenue.listing_revenue(_wh(spark, data_dir).fact_listings)
+
+
+def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, areas, active months and revenue per host."""
+    return revenue.host_portfolio(_wh(spark, data_dir).enriched_fact)
+
+
+def host_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top host share and Herfindahl index of revenue per area."""
+    return revenue.host_revenue_concentration(_wh(spark, data_dir).enriched_fact)
+
+
+def top_hosts_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-earning hosts of each month, ties included."""
+    return revenue.top_hosts_by_revenue(_wh(spark, data_dir).fact_listings)
+
+
+def area_monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue trend per area."""
+    return revenue.area_monthly_revenue_trend(_wh(spark, data_dir).enriched_fact)
+
+
+def host_since_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity and revenue of host cohorts by joining year."""
+    return revenue.host_since_cohorts(_wh(spark, data_dir).enriched_fact_with_host_since)
+
+
+def room_type_mix_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room type shares of listing rows per area and month."""
+    return revenue.room_type_mix_by_area(_wh(spark, data_dir).enriched_fact)
+
+
+def price_outliers_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active rows priced far from their area's monthly median."""
+    return revenue.price_outliers_by_area_month(_wh(spark, data_dir).enriched_fact)
+
+
+def host_listing_area_crossmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts and listings per pair of host home area and listing area."""
+    wh = _wh(spark, data_dir)
+    return revenue.host_listing_area_crossmap(wh.enriched_fact, wh.silver_lga_suburbs)
+
+
+def superhost_performance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Superhosts against other hosts per month."""
+    return revenue.superhost_performance_by_month(_wh(spark, data_dir).enriched_fact)
+
+
+def area_demographic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population shares for every census area."""
+    wh = _wh(spark, data_dir)
+    return revenue.area_demographic_profile(wh.dim_census, wh.silver_lga_codes)
+
+
+def revenue_census_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of area revenue per active listing on census measures."""
+    wh = _wh(spark, data_dir)
+    points = analyses.revenue_age_points(_area_mart(wh, marts.LITERAL), wh.dim_lga_suburb, wh.dim_census, marts.LITERAL)
+    return revenue.revenue_census_linear_fit(spark, points)
+
+
+# Approximate ------------------------------------------------------------------------
+
+
+def approx_mart_listing_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area-month KPIs from sketches: distinct hosts and median active price."""
+    return approx.approx_mart_listing_neighbourhood(_wh(spark, data_dir).fact_with_area)
+
+
+def approx_price_quantiles_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price deciles and quartiles of active rows per area."""
+    return approx.approx_price_quantiles_by_area(_wh(spark, data_dir).fact_with_area)
+
+
+def approx_distinct_hosts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct hosts and listings per scrape month."""
+    return approx.approx_distinct_hosts_by_month(_landed(spark, data_dir))

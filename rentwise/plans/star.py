@@ -113,3 +113,9 @@ def enriched_fact(fact: DataFrame, dim_hosts: DataFrame, dim_properties: DataFra
     property_attrs = ["property_id", "listing_neighbourhood", "property_type", "room_type", "accommodates"]
     both = point_in_time_join(with_host, dim_properties, "listing_id", "scraped_date", property_attrs)
     return both.select(*ENRICHED_COLUMNS, *(["host_since"] if with_host_since else []))
+
+
+def fact_with_listing_version(fact: DataFrame, dim_properties: DataFrame) -> DataFrame:
+    """Fact rows with the listing version in force only (area, type, capacity)."""
+    property_attrs = ["property_id", "listing_neighbourhood", "property_type", "room_type", "accommodates"]
+    return point_in_time_join(fact, dim_properties, "listing_id", "scraped_date", property_attrs)

@@ -104,3 +104,12 @@ class Warehouse:
     @cached_property
     def enriched_fact(self) -> DataFrame:
         return star.enriched_fact(self.fact_listings, self.dim_host, self.dim_property)
+
+    @cached_property
+    def enriched_fact_with_host_since(self) -> DataFrame:
+        return star.enriched_fact(self.fact_listings, self.dim_host, self.dim_property, with_host_since=True)
+
+    @cached_property
+    def fact_with_area(self) -> DataFrame:
+        """Fact rows with only the listing version in force (area, type), no host join."""
+        return star.fact_with_listing_version(self.fact_listings, self.dim_property)
