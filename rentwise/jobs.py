@@ -7,11 +7,19 @@ needs lazily and returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentwise.plans import activity, analyses, approx, marts, quality, revenue
-from rentwise.sources import tables
+from rentwise.plans import activity, analyses, approx, marts, quality, refresh, replay, revenue
 from rentwise.plans.warehouse import Warehouse
+from rentwise.session import new_run_dir
+from rentwise.sources import jdbc, landing, tables
+from rentwise.sources.landing import write_listing_month
+
+LOG = logging.getLogger("rentwise.jobs")
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -374,3 +382,103 @@ def approx_price_quantiles_by_area(spark: SparkSession, data_dir: str) -> DataFr
 def approx_distinct_hosts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct hosts and listings per scrape month."""
     return approx.approx_distinct_hosts_by_month(_landed(spark, data_dir))
+
+
+# Loads, refreshes and other jobs that write ------------------------------------------
+#
+# These write under a new folder of the session's shared checkpoint folder
+# (see rentwise.session) and return what they stored, read back.
+
+
+def _load_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    target = os.path.join(new_run_dir(spark, f"load_{name}"), name)
+    landing.replace_table(tables.read_table(spark, data_dir, name), target, name)
+    return spark.read.parquet(target)
+
+
+def load_census_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the raw census medians table with the landed table."""
+    return _load_raw(spark, data_dir, tables.CENSUS_MEDIANS)
+
+
+def load_lga_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the raw area code lookup with the landed table."""
+    return _load_raw(spark, data_dir, tables.LGA_CODES)
+
+
+def load_lga_suburbs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the raw suburb lookup with the landed table."""
+    return _load_raw(spark, data_dir, tables.LGA_SUBURBS)
+
+
+def quarantine_invalid_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate landed rows: valid ones go to the raw table, invalid ones aside with a reason.
+
+    Logs the count per reason and returns the quarantined rows.
+    """
+    run = new_run_dir(spark, "quarantine")
+    valid, quarantined = quality.split_valid_rows(_landed(spark, data_dir))
+    write_listing_month(tables.raw_listings_from_landed(valid), os.path.join(run, "raw_listings"))
+    quarantined.write.mode("overwrite").parquet(os.path.join(run, "quarantine"))
+    stored = spark.read.parquet(os.path.join(run, "quarantine"))
+    for row in stored.groupBy("reason").count().collect():
+        LOG.info("quarantined %d rows: %s", row["count"], row["reason"])
+    return stored
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and store every layer; publish the marts; report row counts per object."""
+    return refresh.refresh_warehouse(spark, _wh(spark, data_dir), new_run_dir(spark, "warehouse"))
+
+
+def _months_and_extracts(spark: SparkSession, data_dir: str):
+    landed = _landed(spark, data_dir)
+    files = [r["source_file"] for r in landed.select("source_file").distinct().collect()]
+    months = replay.calendar_order([f[: -len(".csv")] for f in files if f.endswith(".csv")])
+
+    def extract_for(month: str) -> DataFrame:
+        return landed.where(F.col("source_file") == F.lit(f"{month}.csv"))
+
+    return months, extract_for
+
+
+def replay_months_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all monthly extracts in calendar order, advancing histories and marts after each."""
+    months, extract_for = _months_and_extracts(spark, data_dir)
+    run = new_run_dir(spark, "replay")
+    for name in (tables.LGA_CODES, tables.LGA_SUBURBS, tables.CENSUS_PERSONS, tables.CENSUS_MEDIANS):
+        landing.replace_table(tables.read_table(spark, data_dir, name), os.path.join(run, "raw", name), name)
+    layout = replay.replay_months(spark, extract_for, months, run)
+    return replay.final_histories(spark, layout, months[-1])
+
+
+def scd2_merge_month(spark: SparkSession, data_dir: str, month: str = "04_2021") -> DataFrame:
+    """Host history after merging every load month up to ``month``, one incremental run per month."""
+    months, extract_for = _months_and_extracts(spark, data_dir)
+    layout = replay.replay_months(spark, extract_for, months, new_run_dir(spark, "host_merge"), through=month, entities=("host",), with_marts=False)
+    done = replay.completed_months(spark, layout)
+    if not done:
+        return spark.createDataFrame([], replay.HISTORY_SCHEMAS["host"])
+    return spark.read.parquet(layout.history("host", done[-1]))
+
+
+def refresh_month_incremental(spark: SparkSession, data_dir: str, month: str = "04_2021") -> DataFrame:
+    """Corrected area mart after loading months up to ``month``, each month applied incrementally."""
+    months, extract_for = _months_and_extracts(spark, data_dir)
+    layout = replay.replay_months(spark, extract_for, months, new_run_dir(spark, "incremental"), through=month)
+    return replay.mart_from_state(spark, layout)
+
+
+def export_fact_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the listing fact to a database table over JDBC and read it back.
+
+    Uses an embedded Derby database in a new run folder: it lives inside the
+    Spark JVM, so it serves local runs; a cluster passes the URL of a shared
+    database to :func:`rentwise.sources.jdbc.export_table` instead.
+    """
+    fact = _wh(spark, data_dir).fact_listings
+    url = f"jdbc:derby:{os.path.join(new_run_dir(spark, 'export'), 'warehouse_db')};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.export_table(fact, url, "FACT_LISTINGS", props)
+    back = jdbc.read_table_parallel(spark, url, "FACT_LISTINGS", props, "listing_id", spark.sparkContext.defaultParallelism)
+    return jdbc.cast_like(back, fact)

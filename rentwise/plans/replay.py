@@ -1,0 +1,190 @@
+"""Month-by-month loading with incremental histories and marts.
+
+A replay applies monthly extracts in calendar order of their load month,
+whatever order the files arrived in. After each month it
+
+1. overwrites that month's partition of the raw listings table,
+2. advances the host and listing histories with the month's rows
+   (:func:`rentwise.operators.history.scd2_merge`: only dates later than a
+   key's stored versions open versions; older ones are late data),
+3. recomputes the mart aggregates of the scrape months the new rows touch
+   and overwrites just those month partitions of the stored mart state,
+4. records the month as completed.
+
+Each history state goes to a new folder named for its month and the
+previous month's folder is the one read, so a state is never overwritten
+while it is read. A stopped replay resumes after the last completed month
+and reaches the same rows; re-running a month rewrites the same content.
+
+Why only the touched months change: a new version always starts after
+every stored version date of its key, and every stored fact date of a key
+is at or before that key's latest version date, so no stored fact changes
+the version it joins to.
+"""
+
+from __future__ import annotations
+
+import logging
+import os
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rentwise.operators.history import scd2_merge
+from rentwise.plans import bronze, marts, silver, star
+from rentwise.plans.silver import HOST_ATTRIBUTES, PROPERTY_ATTRIBUTES
+from rentwise.sources.landing import clean_extract, write_listing_month
+from rentwise.sources.schemas import EXTRACT_COLUMNS
+
+LOG = logging.getLogger("rentwise.replay")
+
+ENTITIES = {
+    "host": ("host_id", HOST_ATTRIBUTES, silver.silver_host),
+    "listing": ("listing_id", PROPERTY_ATTRIBUTES, silver.silver_property),
+}
+
+
+def calendar_order(months: Sequence[str]) -> list[str]:
+    """Sort ``MM_YYYY`` labels in calendar order."""
+    return sorted(set(months), key=lambda m: (int(m[3:]), int(m[:2])))
+
+
+def previous_month(month: str) -> str:
+    """The ``MM_YYYY`` label of the calendar month before ``month``."""
+    mm, yyyy = int(month[:2]), int(month[3:])
+    return f"{12:02d}_{yyyy - 1}" if mm == 1 else f"{mm - 1:02d}_{yyyy}"
+
+
+@dataclass
+class ReplayLayout:
+    """Folders of a replay under one warehouse folder."""
+
+    root: str
+
+    @property
+    def raw_listings(self) -> str:
+        return os.path.join(self.root, "raw", "listings")
+
+    def history(self, entity: str, month: str) -> str:
+        return os.path.join(self.root, "history", entity, month)
+
+    @property
+    def mart_state(self) -> str:
+        return os.path.join(self.root, "mart_state")
+
+    @property
+    def progress(self) -> str:
+        return os.path.join(self.root, "progress")
+
+
+def completed_months(spark: SparkSession, layout: ReplayLayout) -> list[str]:
+    """Months recorded as completed, in calendar order (empty for a new replay)."""
+    try:
+        done = spark.read.option("recursiveFileLookup", "true").json(layout.progress)
+    except Exception:
+        return []
+    if "month" not in done.columns:
+        return []
+    return calendar_order([r["month"] for r in done.select("month").distinct().collect()])
+
+
+def _record(spark: SparkSession, layout: ReplayLayout, month: str) -> None:
+    spark.createDataFrame([(month,)], "month string").coalesce(1).write.mode("overwrite").json(os.path.join(layout.progress, month))
+
+
+HISTORY_SCHEMAS = {
+    "host": "host_id bigint, host_name string, host_since date, host_is_superhost string, "
+    "host_neighbourhood string, valid_from date, valid_to date",
+    "listing": "listing_id bigint, listing_neighbourhood string, property_type string, room_type string, "
+    "accommodates int, valid_from date, valid_to date",
+}
+
+
+def _empty_history(spark: SparkSession, entity: str) -> DataFrame:
+    return spark.createDataFrame([], HISTORY_SCHEMAS[entity])
+
+
+def advance_history(spark: SparkSession, layout: ReplayLayout, entity: str, month: str, before: str | None, month_bronze: DataFrame) -> DataFrame:
+    """Merge one month's rows into the entity history and store the new state."""
+    key, attrs, clean = ENTITIES[entity]
+    stored = spark.read.parquet(layout.history(entity, before)) if before else _empty_history(spark, entity)
+    merged = scd2_merge(stored, clean(month_bronze), key, "scraped_date", attrs)
+    merged.write.mode("overwrite").parquet(layout.history(entity, month))
+    return spark.read.parquet(layout.history(entity, month))
+
+
+def _enrich(fact: DataFrame, hosts: DataFrame, listings: DataFrame) -> DataFrame:
+    return star.enriched_fact(fact, star.dim_host(hosts), star.dim_property(listings))
+
+
+def refresh_mart_months(spark: SparkSession, layout: ReplayLayout, month_fact: DataFrame, hosts: DataFrame, listings: DataFrame) -> None:
+    """Recompute the stored area-month aggregates of the scrape months a month's rows touch."""
+    all_fact = star.fact_listings(silver.silver_listings(bronze.bronze_listings(spark.read.parquet(layout.raw_listings))))
+    touched = month_fact.select(F.trunc("scraped_date", "month").alias("_month")).distinct()
+    rows = all_fact.withColumn("_month", F.trunc("scraped_date", "month")).join(touched, "_month", "left_semi").drop("_month")
+    enriched = _enrich(rows, hosts, listings)
+    state = enriched.groupBy("listing_neighbourhood", F.trunc("scraped_date", "month").alias("_month")).agg(
+        *marts.kpi_aggregates(marts.CORRECTED)
+    )
+    (
+        state.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_month")
+        .parquet(layout.mart_state)
+    )
+
+
+def mart_from_state(spark: SparkSession, layout: ReplayLayout) -> DataFrame:
+    """The corrected area mart from the stored aggregates (a small window over area-months)."""
+    state = spark.read.parquet(layout.mart_state).withColumn("month_year", F.date_format("_month", "MM/yyyy"))
+    window = Window.partitionBy("listing_neighbourhood").orderBy("_month")
+    return marts.kpi_columns(state, marts.CORRECTED, window).select("listing_neighbourhood", "month_year", *marts.KPI_COLUMNS)
+
+
+def replay_months(
+    spark: SparkSession,
+    extract_for: Callable[[str], DataFrame],
+    months: Sequence[str],
+    warehouse_dir: str,
+    through: str | None = None,
+    entities: Sequence[str] = ("host", "listing"),
+    with_marts: bool = True,
+) -> ReplayLayout:
+    """Apply monthly extracts in calendar order, resuming after the last completed month.
+
+    ``extract_for(month)`` returns the landed extract rows of one load month
+    (the 22 extract columns). ``through`` stops after that month.
+    """
+    layout = ReplayLayout(warehouse_dir)
+    ordered = calendar_order(months)
+    if through is not None:
+        ordered = [m for m in ordered if (int(m[3:]), int(m[:2])) <= (int(through[3:]), int(through[:2]))]
+    done = set(completed_months(spark, layout))
+    before = None
+    for month in ordered:
+        if month in done:
+            before = month
+            continue
+        extract = extract_for(month).select(*EXTRACT_COLUMNS)
+        write_listing_month(clean_extract(extract, month), layout.raw_listings)
+        month_raw = spark.read.parquet(layout.raw_listings).where(F.col("load_month") == month)
+        month_bronze = bronze.bronze_listings(month_raw)
+        states = {e: advance_history(spark, layout, e, month, before, month_bronze) for e in entities}
+        if with_marts:
+            month_fact = star.fact_listings(silver.silver_listings(month_bronze))
+            refresh_mart_months(spark, layout, month_fact, states["host"], states["listing"])
+        _record(spark, layout, month)
+        LOG.info("replay: month %s completed", month)
+        before = month
+    return layout
+
+
+def final_histories(spark: SparkSession, layout: ReplayLayout, last_month: str) -> DataFrame:
+    """Every version of both entities after ``last_month``: entity, id and validity."""
+    parts = []
+    for entity, (key, _, _) in ENTITIES.items():
+        h = spark.read.parquet(layout.history(entity, last_month))
+        parts.append(h.select(F.lit(entity).alias("entity"), F.col(key).alias("entity_id"), "valid_from", "valid_to"))
+    return parts[0].unionByName(parts[1])
