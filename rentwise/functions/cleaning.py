@@ -86,13 +86,17 @@ def code_suffix(code: Column | str, n: int = 5) -> Column:
 
 
 def parse_iso_date(text: Column | str) -> Column:
-    """Parse year-month-day text (``2020-05-10``)."""
-    return F.to_date(_col(text), "yyyy-M-d")
+    """Parse year-month-day text (``2020-05-10``); text that is not a date raises.
+
+    A plain cast, which Spark parses without a pattern formatter: several
+    times cheaper per row than ``to_date`` with a pattern.
+    """
+    return _col(text).cast("date")
 
 
 def try_parse_iso_date(text: Column | str) -> Column:
     """As :func:`parse_iso_date`, with NULL for text that is not a real date."""
-    return F.try_to_date(_col(text), "yyyy-M-d")
+    return _col(text).try_cast("date")
 
 
 def parse_dmy_date(text: Column | str) -> Column:

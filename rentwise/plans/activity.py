@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentwise.functions.cleaning import to_int_half_even, trim_text
+from rentwise.functions.cleaning import parse_iso_date, to_int_half_even, trim_text
 from rentwise.functions.metrics import month_key, round_div
 from rentwise.plans.silver import HOST_ATTRIBUTES, PROPERTY_ATTRIBUTES
 
@@ -111,7 +111,7 @@ def review_activity_by_area_month(bronze: DataFrame) -> DataFrame:
     """
     rows = bronze.select(
         "listing_id",
-        F.to_date("scraped_date", "yyyy-M-d").alias("scraped_date"),
+        parse_iso_date("scraped_date").alias("scraped_date"),
         to_int_half_even("number_of_reviews").alias("reviews"),
         trim_text("listing_neighbourhood").alias("area"),
     )

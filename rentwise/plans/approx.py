@@ -44,7 +44,7 @@ def approx_price_quantiles_by_area(priced_rows: DataFrame) -> DataFrame:
 
 def approx_distinct_hosts_by_month(landed: DataFrame) -> DataFrame:
     """Rows and approximate distinct hosts and listings per scrape month."""
-    month = month_key(F.to_date("scraped_date", "yyyy-M-d"))
+    month = month_key(F.col("scraped_date").cast("date"))
     return landed.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.approx_count_distinct("host_id", MONTH_DISTINCT_RSD).alias("approx_hosts"),

@@ -116,7 +116,9 @@ def advance_history(spark: SparkSession, layout: ReplayLayout, entity: str, mont
 
 
 def _enrich(fact: DataFrame, hosts: DataFrame, listings: DataFrame) -> DataFrame:
-    return star.enriched_fact(fact, star.dim_host(hosts), star.dim_property(listings))
+    # Replayed histories skip late rows, so a fact date need not start a
+    # version: use the general as-of join.
+    return star.enriched_fact(fact, star.dim_host(hosts), star.dim_property(listings), histories_from_same_rows=False)
 
 
 def refresh_mart_months(spark: SparkSession, layout: ReplayLayout, month_fact: DataFrame, hosts: DataFrame, listings: DataFrame) -> None:

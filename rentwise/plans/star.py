@@ -102,20 +102,49 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def enriched_fact(fact: DataFrame, dim_hosts: DataFrame, dim_properties: DataFrame, with_host_since: bool = False) -> DataFrame:
+def attach_version_started_on(facts: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Left-join each fact to the version of its key that starts on its scrape date.
+
+    When a history is built from the same fact rows (one version per key and
+    scrape date, chained without gaps), the version in force on a fact's date
+    is exactly the one starting that day, so the as-of join is an equi-join
+    on (key, date): one shuffle of the fact, no range condition, and a hot
+    key is spread over its dates.
+    """
+    versions = dim.select(F.col(key), F.col("valid_from").cast("date").alias("scraped_date"), *attrs)
+    return facts.join(versions, [key, "scraped_date"], "left")
+
+
+def enriched_fact(
+    fact: DataFrame,
+    dim_hosts: DataFrame,
+    dim_properties: DataFrame,
+    with_host_since: bool = False,
+    histories_from_same_rows: bool = True,
+) -> DataFrame:
     """Every fact row with the host and listing versions in force on its scrape date.
 
-    Both attachments are left as-of joins, so the row count equals the
-    fact's and a row with no version in force keeps NULL attributes.
+    Both attachments are left joins, so the row count equals the fact's and
+    a row with no version in force keeps NULL attributes. With
+    ``histories_from_same_rows`` (histories built by :func:`host_history`
+    and :func:`property_history` over the same rows) the versions are found
+    by (key, date) equality; otherwise by the general as-of join, which
+    also serves histories that skipped late rows.
     """
     host_attrs = ["host_name", "host_is_superhost", "host_neighbourhood"] + (["host_since"] if with_host_since else [])
-    with_host = point_in_time_join(fact, dim_hosts, "host_id", "scraped_date", host_attrs)
     property_attrs = ["property_id", "listing_neighbourhood", "property_type", "room_type", "accommodates"]
-    both = point_in_time_join(with_host, dim_properties, "listing_id", "scraped_date", property_attrs)
+    if histories_from_same_rows:
+        with_host = attach_version_started_on(fact, dim_hosts, "host_id", host_attrs)
+        both = attach_version_started_on(with_host, dim_properties, "listing_id", property_attrs)
+    else:
+        with_host = point_in_time_join(fact, dim_hosts, "host_id", "scraped_date", host_attrs)
+        both = point_in_time_join(with_host, dim_properties, "listing_id", "scraped_date", property_attrs)
     return both.select(*ENRICHED_COLUMNS, *(["host_since"] if with_host_since else []))
 
 
-def fact_with_listing_version(fact: DataFrame, dim_properties: DataFrame) -> DataFrame:
+def fact_with_listing_version(fact: DataFrame, dim_properties: DataFrame, histories_from_same_rows: bool = True) -> DataFrame:
     """Fact rows with the listing version in force only (area, type, capacity)."""
     property_attrs = ["property_id", "listing_neighbourhood", "property_type", "room_type", "accommodates"]
+    if histories_from_same_rows:
+        return attach_version_started_on(fact, dim_properties, "listing_id", property_attrs)
     return point_in_time_join(fact, dim_properties, "listing_id", "scraped_date", property_attrs)

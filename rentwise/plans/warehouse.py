@@ -13,29 +13,40 @@ from rentwise.sources import tables
 
 @dataclass
 class Warehouse:
-    """Lazy layers of the warehouse over the five raw tables.
+    """Lazy layers of the warehouse over the five raw tables of a data folder.
 
     Each property is a DataFrame plan; nothing runs until an action. Callers
     that reuse a layer many times can persist or write it (see
     :mod:`rentwise.plans.refresh`).
     """
 
-    raw_listings: DataFrame
-    lga_codes: DataFrame
-    lga_suburbs: DataFrame
-    census_persons: DataFrame
-    census_medians: DataFrame
+    spark: SparkSession
+    data_dir: str
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
-        """Warehouse over the Parquet tables of a data folder."""
-        return cls(
-            raw_listings=tables.read_raw_listings(spark, data_dir),
-            lga_codes=tables.read_table(spark, data_dir, tables.LGA_CODES),
-            lga_suburbs=tables.read_table(spark, data_dir, tables.LGA_SUBURBS),
-            census_persons=tables.read_table(spark, data_dir, tables.CENSUS_PERSONS),
-            census_medians=tables.read_table(spark, data_dir, tables.CENSUS_MEDIANS),
-        )
+        """Warehouse over the Parquet tables of a data folder; tables are opened when first used."""
+        return cls(spark, data_dir)
+
+    @cached_property
+    def raw_listings(self) -> DataFrame:
+        return tables.read_raw_listings(self.spark, self.data_dir)
+
+    @cached_property
+    def lga_codes(self) -> DataFrame:
+        return tables.read_table(self.spark, self.data_dir, tables.LGA_CODES)
+
+    @cached_property
+    def lga_suburbs(self) -> DataFrame:
+        return tables.read_table(self.spark, self.data_dir, tables.LGA_SUBURBS)
+
+    @cached_property
+    def census_persons(self) -> DataFrame:
+        return tables.read_table(self.spark, self.data_dir, tables.CENSUS_PERSONS)
+
+    @cached_property
+    def census_medians(self) -> DataFrame:
+        return tables.read_table(self.spark, self.data_dir, tables.CENSUS_MEDIANS)
 
     @cached_property
     def bronze_listings(self) -> DataFrame:
