@@ -11,6 +11,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from rentwise.sources.schemas import CENSUS_MEDIANS, CENSUS_PERSONS, LGA_CODES, LGA_SUBURBS, LISTING_EXTRACT
 
@@ -54,7 +55,7 @@ def census_person_row(code: str, total: int) -> tuple:
 
 def write_fixture(spark: SparkSession, folder: str, rows=LISTING_ROWS) -> str:
     """Write the five input tables of the fixture into ``folder``; returns it."""
-    listing_schema = LISTING_EXTRACT.add("source_file", "string").add("arrived_at", "timestamp_ntz")
+    listing_schema = StructType(list(LISTING_EXTRACT.fields)).add("source_file", "string").add("arrived_at", "timestamp_ntz")
     tables = {
         "listing_scrapes": (listing_scrapes(rows), listing_schema),
         "lga_codes": ([(10001, "Alder"), (10002, "Birch-Vale")], LGA_CODES),
@@ -71,3 +72,28 @@ def write_fixture(spark: SparkSession, folder: str, rows=LISTING_ROWS) -> str:
     for name, (data, schema) in tables.items():
         spark.createDataFrame(data, schema).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
+
+
+def write_landing_file(folder: str, name: str, rows: list[tuple], arrived: dt.datetime, header: list[str] | None = None) -> str:
+    """Write extract rows as a header CSV landing file with the given arrival time."""
+    import csv
+
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, name)
+    columns = header or LISTING_EXTRACT.fieldNames()
+    with open(path, "w", newline="", encoding="utf-8") as handle:
+        writer = csv.writer(handle)
+        writer.writerow(columns)
+        for row in rows:
+            writer.writerow(["" if v is None else v for v in row[: len(columns)]])
+    stamp = arrived.replace(tzinfo=dt.timezone.utc).timestamp()
+    os.utime(path, (stamp, stamp))
+    return path
+
+
+def extract_rows_by_file(rows=LISTING_ROWS) -> dict[str, list[tuple]]:
+    """The fixture's landed rows grouped by landing file, as the 22 extract values."""
+    out: dict[str, list[tuple]] = {}
+    for row in listing_scrapes(rows):
+        out.setdefault(row[22], []).append(row[:22])
+    return out

@@ -1,0 +1,66 @@
+"""Month replay: calendar order, resume after a stop, and incremental marts equal to a rebuild."""
+
+from __future__ import annotations
+
+import os
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from fixtures import write_fixture
+from rentwise.plans import bronze, marts, replay, silver, star
+from rentwise.sources.tables import raw_listings_from_landed
+
+
+def _setup(spark, scratch):
+    folder = write_fixture(spark, os.path.join(scratch, "data"))
+    landed = spark.read.parquet(os.path.join(folder, "listing_scrapes.parquet"))
+    months = ["01_2021", "11_2020", "12_2020"]
+
+    def extract_for(month):
+        return landed.where(F.col("source_file") == f"{month}.csv")
+
+    return landed, months, extract_for
+
+
+def rows(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_resume_equals_straight_run(spark, scratch):
+    landed, months, extract_for = _setup(spark, scratch)
+    straight = replay.replay_months(spark, extract_for, months, os.path.join(scratch, "a"))
+    stopped = os.path.join(scratch, "b")
+    replay.replay_months(spark, extract_for, months, stopped, through="11_2020")
+    assert replay.completed_months(spark, replay.ReplayLayout(stopped)) == ["11_2020"]
+    resumed = replay.replay_months(spark, extract_for, months, stopped)
+    assert rows(replay.final_histories(spark, straight, "01_2021")) == rows(replay.final_histories(spark, resumed, "01_2021"))
+    assert rows(replay.mart_from_state(spark, straight)) == rows(replay.mart_from_state(spark, resumed))
+    # Re-running a completed replay changes nothing.
+    again = replay.replay_months(spark, extract_for, months, stopped)
+    assert rows(replay.mart_from_state(spark, again)) == rows(replay.mart_from_state(spark, straight))
+
+
+def test_incremental_mart_equals_rebuild(spark, scratch):
+    landed, months, extract_for = _setup(spark, scratch)
+    layout = replay.replay_months(spark, extract_for, months, os.path.join(scratch, "w"))
+    hosts = spark.read.parquet(layout.history("host", "01_2021"))
+    listings = spark.read.parquet(layout.history("listing", "01_2021"))
+    fact = star.fact_listings(silver.silver_listings(bronze.bronze_listings(raw_listings_from_landed(landed))))
+    enriched = star.enriched_fact(fact, star.dim_host(hosts), star.dim_property(listings), histories_from_same_rows=False)
+    rebuilt = marts.mart_listing_neighbourhood(enriched, marts.CORRECTED)
+    assert rows(replay.mart_from_state(spark, layout)) == rows(rebuilt)
+
+
+def test_late_rows_do_not_open_versions(spark, scratch):
+    from fixtures import LISTING_ROWS
+
+    # A late row, made up for the test: scraped in November, delivered in the
+    # December file, earlier than the host's stored November version.
+    late = (105, "2020-11-05", 3, "t", "Late Suburb", "Birch-Vale", "Entire home/apt", "10", "t", 1.0, 90.0)
+    folder = write_fixture(spark, os.path.join(scratch, "data"), LISTING_ROWS + [late])
+    landed = spark.read.parquet(os.path.join(folder, "listing_scrapes.parquet"))
+    landed = landed.withColumn("source_file", F.when(F.col("scraped_date") == "2020-11-05", "12_2020.csv").otherwise(F.col("source_file")))
+    layout = replay.replay_months(spark, lambda m: landed.where(F.col("source_file") == f"{m}.csv"), ["11_2020", "12_2020", "01_2021"], os.path.join(scratch, "w"))
+    hosts = spark.read.parquet(layout.history("host", "01_2021")).where("host_id = 3").collect()
+    assert sorted(str(r["valid_from"]) for r in hosts) == ["2020-11-10", "2020-12-10"]
