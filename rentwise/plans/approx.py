@@ -1,8 +1,11 @@
 """Approximate reports: sketches instead of exact distinct counts and medians.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (a
-quantile summary) merge partial sketches of fixed size, so memory per group
-stays constant however many rows a hot group holds.
+Distinct counts use Spark's DataSketches HLL sketches (``hll_sketch_agg``),
+which keep exact hash coupons while a group is small and switch to a
+fixed-size register array as it grows; medians and quantiles use
+``percentile_approx``. Both merge partial sketches of bounded size, so
+memory per group stays constant however many rows a hot group holds, and
+the binary HLL sketches can be stored and unioned later (``hll_union_agg``).
 """
 
 from __future__ import annotations
@@ -12,13 +15,18 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.metrics import month_key, month_label
 
-# Relative standard deviation of the distinct-count sketches, chosen well
-# inside the stated error bounds (5% per mart group, 2% per month).
-GROUP_DISTINCT_RSD = 0.01
-MONTH_DISTINCT_RSD = 0.005
+# log2 of the HLL register count: relative standard error about
+# 1.04 / sqrt(2 ** k), i.e. 0.8% at 14 and 0.4% at 16, several standard
+# errors inside the stated bounds (5% per mart group, 2% per month).
+GROUP_DISTINCT_LG_K = 14
+MONTH_DISTINCT_LG_K = 16
 # percentile_approx accuracy: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 1000
 
+def _approx_distinct(col: str, lg_k: int) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
 QUANTILES = [("p10", 0.10), ("p25", 0.25), ("p50", 0.50), ("p75", 0.75), ("p90", 0.90)]
 
 
@@ -29,7 +37,7 @@ def approx_mart_listing_neighbourhood(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("listing_neighbourhood", month_label("scraped_date").alias("month_year")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(active).alias("active_rows"),
-        F.approx_count_distinct("host_id", GROUP_DISTINCT_RSD).alias("approx_distinct_hosts"),
+        _approx_distinct("host_id", GROUP_DISTINCT_LG_K).alias("approx_distinct_hosts"),
         F.percentile_approx(price, 0.5, QUANTILE_ACCURACY).alias("approx_median_active_price"),
     )
 
@@ -47,6 +55,6 @@ def approx_distinct_hosts_by_month(landed: DataFrame) -> DataFrame:
     month = month_key(F.col("scraped_date").cast("date"))
     return landed.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("host_id", MONTH_DISTINCT_RSD).alias("approx_hosts"),
-        F.approx_count_distinct("listing_id", MONTH_DISTINCT_RSD).alias("approx_listings"),
+        _approx_distinct("host_id", MONTH_DISTINCT_LG_K).alias("approx_hosts"),
+        _approx_distinct("listing_id", MONTH_DISTINCT_LG_K).alias("approx_listings"),
     )
