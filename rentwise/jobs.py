@@ -482,3 +482,11 @@ def export_fact_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     jdbc.export_table(fact, url, "FACT_LISTINGS", props)
     back = jdbc.read_table_parallel(spark, url, "FACT_LISTINGS", props, "listing_id", spark.sparkContext.defaultParallelism)
     return jdbc.cast_like(back, fact)
+
+
+# Further layers -------------------------------------------------------------------
+
+
+def dim_lga_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area code dimension: the cleaned code lookup as published to the star schema."""
+    return _wh(spark, data_dir).dim_lga_code
