@@ -334,3 +334,201 @@ d AS (
 SELECT g.listing_id, g.scraped_date, row_count, distinct_rows, files,
        CASE WHEN distinct_rows = 1 THEN 'exact' ELSE 'conflict' END AS kind
 FROM g JOIN d USING (listing_id, scraped_date)"""
+
+CENSUS_CTES = """
+dim_census AS (
+    SELECT right(p.lga_code_2016, 5) AS lga_code_2016,
+           p.tot_p_m AS total_persons_male, p.tot_p_f AS total_persons_female, p.tot_p_p AS total_persons_total,
+           p.age_0_4_yr_p AS a0, p.age_5_14_yr_p AS a5, p.age_15_19_yr_p AS a15, p.age_20_24_yr_p AS a20,
+           p.age_25_34_yr_p AS a25, p.age_35_44_yr_p AS a35, p.age_45_54_yr_p AS a45, p.age_55_64_yr_p AS a55,
+           p.age_65_74_yr_p AS a65, p.age_75_84_yr_p AS a75, p.age_85ov_p AS a85,
+           p.high_yr_schl_comp_yr_12_eq_p AS y12, p.birthplace_elsewhere_p AS born, p.lang_spoken_home_oth_lang_p AS lang,
+           m.median_age_persons, m.median_mortgage_repay_monthly, m.median_tot_hhd_inc_weekly AS median_total_household_income_weekly,
+           m.median_rent_weekly, m.average_num_psns_per_bedroom AS average_number_persons_per_bedroom, m.average_household_size
+    FROM census_persons p LEFT JOIN census_medians m ON right(p.lga_code_2016, 5) = right(m.lga_code_2016, 5)
+)"""
+
+
+def _share(part: str) -> str:
+    return f"CASE WHEN total_persons_total <> 0 THEN {rounded(f'100 * ({part})', 'total_persons_total')} END"
+
+
+AREA_DEMOGRAPHIC_PROFILE_SQL = f"""WITH {LOOKUP_CTES}, {CENSUS_CTES}
+SELECT d.lga_code_2016, c.lga_name, total_persons_total AS total_population,
+       {_share('total_persons_female')} AS pct_female, {_share('total_persons_male')} AS pct_male,
+       {_share('a0')} AS pct_age_0_4, {_share('a5')} AS pct_age_5_14, {_share('a15')} AS pct_age_15_19,
+       {_share('a20')} AS pct_age_20_24, {_share('a25')} AS pct_age_25_34, {_share('a35')} AS pct_age_35_44,
+       {_share('a45')} AS pct_age_45_54, {_share('a55')} AS pct_age_55_64, {_share('a65 + a75 + a85')} AS pct_age_65_plus,
+       {_share('y12')} AS pct_year_12_completion, {_share('born')} AS pct_born_overseas, {_share('lang')} AS pct_non_english_home
+FROM dim_census d LEFT JOIN (SELECT DISTINCT lga_code, lga_name FROM silver_lga_codes) c ON d.lga_code_2016 = c.lga_code"""
+
+REVENUE_EXTREMES_DEMOGRAPHICS_SQL = f"""WITH {STAR_CTES}, {LOOKUP_CTES}, {CENSUS_CTES},
+{_kpi_groups("listing_neighbourhood", "TRUE", "max(CASE WHEN host_is_superhost = 1 THEN 1 END)").strip()},
+mart AS ({_kpi_select("listing_neighbourhood", False, "(PARTITION BY listing_neighbourhood ORDER BY strftime(m, '%m/%Y'))")}),
+areas AS (
+    SELECT d.lga_code, m.listing_neighbourhood,
+           {rounded('sum(CAST(m.avg_estimated_revenue_per_active_listing AS DECIMAL(38,2)))', 'count(*)', 2)} AS revenue_per_active_listing
+    FROM mart m JOIN (SELECT DISTINCT lga_code, lga_name FROM dim_lga_suburb) d ON m.listing_neighbourhood = d.lga_name
+    GROUP BY ALL
+),
+ranked AS (
+    SELECT *, rank() OVER (ORDER BY revenue_per_active_listing DESC NULLS FIRST) AS top,
+           rank() OVER (ORDER BY revenue_per_active_listing ASC NULLS LAST) AS bottom
+    FROM areas
+)
+SELECT CASE WHEN top <= 3 THEN 'TOP 3' ELSE 'BOTTOM 3' END AS revenue_rank, listing_neighbourhood, revenue_per_active_listing,
+       total_persons_total AS total_population, median_age_persons,
+       {_share('total_persons_female')} AS pct_female, {_share('total_persons_male')} AS pct_male,
+       {_share('a25')} AS pct_age_25_34, {_share('a35')} AS pct_age_35_44, {_share('a65 + a75 + a85')} AS pct_age_65_plus,
+       average_household_size, average_number_persons_per_bedroom, median_total_household_income_weekly,
+       median_mortgage_repay_monthly, median_rent_weekly,
+       {_share('y12')} AS pct_year_12_completion, {_share('born')} AS pct_born_overseas, {_share('lang')} AS pct_non_english_home
+FROM ranked r LEFT JOIN dim_census c ON r.lga_code = c.lga_code_2016
+WHERE top <= 3 OR bottom <= 3"""
+
+BEST_LISTING_TYPES_SQL = f"""WITH {STAR_CTES},
+{_kpi_groups("listing_neighbourhood", "TRUE", "max(CASE WHEN host_is_superhost = 1 THEN 1 END)").strip()},
+area_mart AS ({_kpi_select("listing_neighbourhood", False, "(PARTITION BY listing_neighbourhood ORDER BY strftime(m, '%m/%Y'))")}),
+totals AS (
+    SELECT listing_neighbourhood, sum(CAST(avg_estimated_revenue_per_active_listing AS DECIMAL(38,2))) AS total
+    FROM area_mart GROUP BY ALL
+),
+top_areas AS (SELECT listing_neighbourhood FROM (SELECT *, rank() OVER (ORDER BY total DESC NULLS FIRST) AS r FROM totals) WHERE r <= 5),
+type_kpi AS (
+    SELECT property_type, room_type, accommodates, listing_neighbourhood, date_trunc('month', scraped_date) AS m,
+           sum(30 - availability_30) AS total_stays,
+           sum({REVENUE}) FILTER (WHERE {ACTIVE}) AS vs, count({REVENUE}) FILTER (WHERE {ACTIVE}) AS vn
+    FROM enriched GROUP BY ALL
+),
+type_mart AS (SELECT *, {rounded('vs', 'vn', 2)} AS rev FROM type_kpi)
+SELECT listing_neighbourhood, property_type, room_type, accommodates, sum(total_stays) AS total_stays,
+       CAST(sum(CAST(rev AS DECIMAL(38,2))) AS DOUBLE) AS revenue_per_active_listing
+FROM type_mart WHERE listing_neighbourhood IN (SELECT listing_neighbourhood FROM top_areas)
+GROUP BY ALL"""
+
+MORTGAGE_COVERAGE_SQL = f"""WITH {STAR_CTES}, {LOOKUP_CTES}, {CENSUS_CTES},
+revenue AS (SELECT listing_id, sum(CASE WHEN {ACTIVE} THEN {REVENUE} END) AS revenue FROM fact GROUP BY listing_id),
+singles AS (SELECT host_id, min(listing_id) AS listing_id FROM (SELECT DISTINCT host_id, listing_id FROM fact) GROUP BY host_id HAVING count(*) = 1),
+hosts AS (
+    SELECT s.host_id, s.listing_id, 12 * r.revenue AS annual, a.listing_neighbourhood
+    FROM singles s JOIN revenue r USING (listing_id)
+    LEFT JOIN (SELECT DISTINCT listing_id, listing_neighbourhood FROM dim_property) a USING (listing_id)
+),
+mortgage AS (
+    SELECT d.lga_code, trim(d.lga_name) AS lga_name, 12 * c.median_mortgage_repay_monthly AS annual_mortgage
+    FROM dim_census c JOIN dim_lga_suburb d ON c.lga_code_2016 = d.lga_code
+    WHERE c.median_mortgage_repay_monthly IS NOT NULL
+),
+joined AS (
+    SELECT coalesce(m.lga_code, 'UNMAPPED') AS lga_code, coalesce(m.lga_name, 'UNMAPPED') AS lga_name,
+           coalesce(h.annual >= m.annual_mortgage, FALSE) AS covered
+    FROM hosts h LEFT JOIN mortgage m ON h.listing_neighbourhood = m.lga_name
+)
+SELECT lga_code, lga_name, count(*) AS total_single_hosts, count(*) FILTER (WHERE covered) AS covered_hosts,
+       {rounded('100 * count(*) FILTER (WHERE covered)', 'count(*)')} AS pct_covered
+FROM joined GROUP BY ALL"""
+
+MORTGAGE_COVERAGE_CORRECTED_SQL = f"""WITH {STAR_CTES}, {LOOKUP_CTES}, {CENSUS_CTES},
+latest AS (SELECT max(date_trunc('month', scraped_date)) AS m FROM fact),
+revenue AS (
+    SELECT listing_id, sum(CASE WHEN {ACTIVE} AND scraped_date >= (SELECT m FROM latest) - INTERVAL 11 MONTH THEN {REVENUE} END) AS revenue
+    FROM fact GROUP BY listing_id
+),
+singles AS (SELECT host_id, min(listing_id) AS listing_id FROM (SELECT DISTINCT host_id, listing_id FROM fact) GROUP BY host_id HAVING count(*) = 1),
+latest_area AS (SELECT listing_id, arg_max_null(listing_neighbourhood, valid_from) AS listing_neighbourhood FROM dim_property GROUP BY listing_id),
+hosts AS (SELECT s.host_id, r.revenue, a.listing_neighbourhood FROM singles s JOIN revenue r USING (listing_id) LEFT JOIN latest_area a USING (listing_id)),
+areas AS (
+    SELECT DISTINCT d.lga_code, trim(d.lga_name) AS lga_name, 12 * c.median_mortgage_repay_monthly AS annual_mortgage
+    FROM dim_census c JOIN dim_lga_suburb d ON c.lga_code_2016 = d.lga_code
+    WHERE c.median_mortgage_repay_monthly IS NOT NULL
+),
+joined AS (
+    SELECT coalesce(a.lga_code, 'UNMAPPED') AS lga_code, coalesce(a.lga_name, 'UNMAPPED') AS lga_name,
+           coalesce(h.revenue >= a.annual_mortgage, FALSE) AS covered
+    FROM hosts h LEFT JOIN areas a ON lower(trim(h.listing_neighbourhood)) = lower(trim(a.lga_name))
+)
+SELECT lga_code, lga_name, count(*) AS total_single_hosts, count(*) FILTER (WHERE covered) AS covered_hosts,
+       {rounded('100 * count(*) FILTER (WHERE covered)', 'count(*)')} AS pct_covered
+FROM joined GROUP BY ALL"""
+
+HOST_LISTING_AREA_CROSSMAP_SQL = f"""WITH {STAR_CTES}, {LOOKUP_CTES},
+lookup AS (SELECT DISTINCT lower(trim(suburb_name)) AS k, lga_name AS host_area FROM silver_lga_suburbs),
+joined AS (
+    SELECT l.host_area, e.listing_neighbourhood AS listing_area, e.host_id, e.listing_id
+    FROM enriched e LEFT JOIN lookup l ON lower(trim(e.host_neighbourhood)) = l.k
+)
+SELECT host_area, listing_area, count(DISTINCT host_id) AS hosts, count(DISTINCT listing_id) AS listings, count(*) AS row_count,
+       CASE WHEN host_area IS NOT NULL AND listing_area IS NOT NULL THEN lower(trim(host_area)) = lower(trim(listing_area)) END AS same_area
+FROM joined GROUP BY ALL"""
+
+SUPERHOST_PERFORMANCE_BY_MONTH_SQL = f"""WITH {STAR_CTES}
+SELECT strftime(scraped_date, '%Y-%m') AS month, host_is_superhost AS superhost, count(*) AS row_count,
+       count(DISTINCT host_id) AS hosts,
+       {rounded(f'100 * count(*) FILTER (WHERE {ACTIVE})', 'count(*)')} AS active_rate,
+       {rounded(f'sum({REVENUE}) FILTER (WHERE {ACTIVE})', f'count({REVENUE}) FILTER (WHERE {ACTIVE})', 2)} AS avg_revenue_per_active_row,
+       {rounded(f'sum(review_scores_rating) FILTER (WHERE {ACTIVE})', f'count(review_scores_rating) FILTER (WHERE {ACTIVE})', 4)} AS avg_rating
+FROM enriched GROUP BY ALL"""
+
+HOST_SINCE_COHORTS_SQL = f"""WITH {STAR_CTES}
+SELECT CAST(year(host_since) AS INTEGER) AS cohort_year, strftime(scraped_date, '%Y-%m') AS month,
+       count(DISTINCT host_id) AS hosts, count(DISTINCT listing_id) FILTER (WHERE {ACTIVE}) AS active_listings,
+       CAST(sum({REVENUE}) FILTER (WHERE {ACTIVE}) AS DOUBLE) AS revenue
+FROM enriched GROUP BY ALL"""
+
+PRICE_OUTLIERS_BY_AREA_MONTH_SQL = f"""WITH {STAR_CTES},
+rows AS (SELECT listing_id, scraped_date, price, listing_neighbourhood, strftime(scraped_date, '%m/%Y') AS month_year FROM enriched WHERE {ACTIVE} AND price IS NOT NULL),
+medians AS (SELECT listing_neighbourhood, month_year, quantile_cont(CAST(price AS DOUBLE), 0.5) AS group_median FROM rows GROUP BY ALL)
+SELECT DISTINCT r.listing_id, r.scraped_date, r.price, r.listing_neighbourhood, r.month_year, m.group_median,
+       {rounded('r.price', 'CAST(m.group_median AS DECIMAL(38,3))', 3)} AS ratio
+FROM rows r JOIN medians m ON r.listing_neighbourhood IS NOT DISTINCT FROM m.listing_neighbourhood AND r.month_year = m.month_year
+WHERE r.price = 0 OR r.price > 5 * m.group_median"""
+
+LANDING_FILE_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM listing_scrapes GROUP BY ALL),
+dc AS (SELECT source_file, count(*) AS distinct_row_count FROM (SELECT DISTINCT * FROM listing_scrapes) GROUP BY source_file)
+SELECT source_file, replace(source_file, '.csv', '') AS load_month, count(*) AS row_count, any_value(distinct_row_count) AS distinct_row_count,
+       count(*) FILTER (WHERE strftime(CAST(try_strptime(scraped_date, '%Y-%m-%d') AS DATE), '%m_%Y') <> replace(source_file, '.csv', '')) AS late_row_count,
+       count(*) FILTER (WHERE price IS NULL OR NOT regexp_full_match({PRICE_TEXT}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')) AS unparsed_price_count,
+       count(*) FILTER (WHERE availability_30 IS NULL OR isnan(availability_30)) AS missing_availability_count,
+       min(arrived_at) AS first_arrived_at
+FROM listing_scrapes JOIN dc USING (source_file) GROUP BY source_file"""
+
+REVIEW_ACTIVITY_BY_AREA_MONTH_SQL = f"""WITH {RAW_CTE},
+rows AS (
+    SELECT listing_id, CAST(scraped_date AS DATE) AS d, trim(listing_neighbourhood) AS area,
+           CAST(CASE WHEN isnan(number_of_reviews) THEN NULL ELSE round_even(number_of_reviews, 0) END AS INTEGER) AS reviews
+    FROM raw
+),
+monthly AS (
+    SELECT listing_id, year(d) * 12 + month(d) AS m, max(reviews) AS reviews,
+           arg_max_null(area, (d, area IS NOT NULL, coalesce(area, ''))) AS area
+    FROM rows GROUP BY ALL
+),
+steps AS (
+    SELECT a.area, a.m, greatest(a.reviews - b.reviews, 0) AS new
+    FROM monthly a JOIN monthly b ON a.listing_id = b.listing_id AND b.m = a.m - 1
+)
+SELECT area, printf('%04d-%02d', (m - 1) // 12, (m - 1) % 12 + 1) AS month, count(*) AS listings, sum(new) AS new_reviews
+FROM steps GROUP BY ALL"""
+
+LISTING_STATE_AS_OF_SQL = f"""WITH {HISTORY_CTES}
+SELECT listing_id, listing_neighbourhood, property_type, room_type, accommodates, valid_from
+FROM property_history
+WHERE valid_from <= DATE '2021-01-01' AND (valid_to IS NULL OR DATE '2021-01-01' < valid_to)"""
+
+UNMAPPED_AREAS_REPORT_SQL = f"""WITH {RAW_CTE}, {LOOKUP_CTES},
+areas AS (
+    SELECT trim(listing_neighbourhood) AS name, count(*) AS row_count, count(DISTINCT listing_id) AS listings, count(DISTINCT host_id) AS hosts
+    FROM raw GROUP BY ALL
+),
+suburbs AS (
+    SELECT trim(nullif(host_neighbourhood, 'NaN')) AS name, count(*) AS row_count, count(DISTINCT listing_id) AS listings, count(DISTINCT host_id) AS hosts
+    FROM raw GROUP BY ALL
+)
+SELECT 'listing_neighbourhood' AS kind, name, row_count, listings, hosts,
+       CASE WHEN name IS NOT NULL THEN lower(name) IN (SELECT lower(lga_name) FROM silver_lga_codes) END AS matches_ignoring_case
+FROM areas WHERE name IS NULL OR name NOT IN (SELECT lga_name FROM silver_lga_codes)
+UNION ALL
+SELECT 'host_neighbourhood', name, row_count, listings, hosts,
+       CASE WHEN name IS NOT NULL THEN lower(name) IN (SELECT lower(suburb_name) FROM silver_lga_suburbs) END
+FROM suburbs WHERE name IS NULL OR name NOT IN (SELECT suburb_name FROM silver_lga_suburbs)"""

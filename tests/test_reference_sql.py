@@ -40,6 +40,19 @@ CHECKED = [
     "host_lga_concentration",
     "host_lga_concentration_corrected",
     "duplicate_and_conflicting_scrapes",
+    "area_demographic_profile",
+    "revenue_extremes_demographics",
+    "best_listing_types",
+    "mortgage_coverage",
+    "mortgage_coverage_corrected",
+    "host_listing_area_crossmap",
+    "superhost_performance_by_month",
+    "host_since_cohorts",
+    "price_outliers_by_area_month",
+    "landing_file_quality_report",
+    "review_activity_by_area_month",
+    "listing_state_as_of",
+    "unmapped_areas_report",
 ]
 
 
