@@ -532,3 +532,72 @@ UNION ALL
 SELECT 'host_neighbourhood', name, row_count, listings, hosts,
        CASE WHEN name IS NOT NULL THEN lower(name) IN (SELECT lower(suburb_name) FROM silver_lga_suburbs) END
 FROM suburbs WHERE name IS NULL OR name NOT IN (SELECT suburb_name FROM silver_lga_suburbs)"""
+
+_CORRECTED_AREA_MART = f"""{_kpi_groups("listing_neighbourhood", ACTIVE, "count(DISTINCT CASE WHEN host_is_superhost = 1 THEN host_id END)").strip()},
+mart_all AS ({_kpi_select("listing_neighbourhood", True, "(PARTITION BY listing_neighbourhood ORDER BY m)")}),
+mart AS (
+    SELECT * FROM mart_all
+    WHERE strptime(month_year, '%m/%Y') > (SELECT max(strptime(month_year, '%m/%Y')) FROM mart_all) - INTERVAL 12 MONTH
+)"""
+
+_LITERAL_AREA_MART = f"""{_kpi_groups("listing_neighbourhood", "TRUE", "max(CASE WHEN host_is_superhost = 1 THEN 1 END)").strip()},
+mart AS ({_kpi_select("listing_neighbourhood", False, "(PARTITION BY listing_neighbourhood ORDER BY strftime(m, '%m/%Y'))")})"""
+
+REVENUE_EXTREMES_DEMOGRAPHICS_CORRECTED_SQL = f"""WITH {STAR_CTES}, {LOOKUP_CTES}, {CENSUS_CTES},
+{_CORRECTED_AREA_MART},
+areas AS (
+    SELECT d.lga_code, m.listing_neighbourhood,
+           {rounded('sum(CAST(m.avg_estimated_revenue_per_active_listing AS DECIMAL(38,2)))', 'count(*)', 2)} AS revenue_per_active_listing
+    FROM mart m JOIN (SELECT DISTINCT lga_code, lga_name FROM dim_lga_suburb) d
+         ON lower(trim(m.listing_neighbourhood)) = lower(trim(d.lga_name))
+    GROUP BY ALL
+),
+ranked AS (
+    SELECT *, rank() OVER (ORDER BY revenue_per_active_listing DESC) AS top, rank() OVER (ORDER BY revenue_per_active_listing ASC) AS bottom
+    FROM areas WHERE revenue_per_active_listing IS NOT NULL
+)
+SELECT CASE WHEN top <= 3 THEN 'TOP 3' ELSE 'BOTTOM 3' END AS revenue_rank, listing_neighbourhood, revenue_per_active_listing,
+       total_persons_total AS total_population, median_age_persons,
+       {_share('total_persons_female')} AS pct_female, {_share('total_persons_male')} AS pct_male,
+       {_share('a25')} AS pct_age_25_34, {_share('a35')} AS pct_age_35_44, {_share('a65 + a75 + a85')} AS pct_age_65_plus,
+       average_household_size, average_number_persons_per_bedroom, median_total_household_income_weekly,
+       median_mortgage_repay_monthly, median_rent_weekly,
+       {_share('y12')} AS pct_year_12_completion, {_share('born')} AS pct_born_overseas, {_share('lang')} AS pct_non_english_home
+FROM ranked r LEFT JOIN dim_census c ON r.lga_code = c.lga_code_2016
+WHERE top <= 3 OR bottom <= 3"""
+
+
+def _correlation(mart_ctes: str, join: str) -> str:
+    return f"""WITH {STAR_CTES}, {LOOKUP_CTES}, {CENSUS_CTES},
+{mart_ctes},
+points AS (
+    SELECT d.lga_code, m.listing_neighbourhood, avg(m.avg_estimated_revenue_per_active_listing) AS y
+    FROM mart m JOIN (SELECT DISTINCT lga_code, lga_name FROM dim_lga_suburb) d ON {join}
+    GROUP BY ALL
+)
+SELECT CASE WHEN stddev_pop(c.median_age_persons) FILTER (WHERE y IS NOT NULL AND c.median_age_persons IS NOT NULL) > 0
+             AND stddev_pop(y) FILTER (WHERE y IS NOT NULL AND c.median_age_persons IS NOT NULL) > 0
+            THEN corr(CAST(c.median_age_persons AS DOUBLE), y) END AS correlation_coefficient
+FROM points p JOIN dim_census c ON p.lga_code = c.lga_code_2016"""
+
+
+AGE_REVENUE_CORRELATION_SQL = _correlation(_LITERAL_AREA_MART, "m.listing_neighbourhood = d.lga_name")
+AGE_REVENUE_CORRELATION_CORRECTED_SQL = _correlation(_CORRECTED_AREA_MART, "lower(trim(m.listing_neighbourhood)) = lower(trim(d.lga_name))")
+
+BEST_LISTING_TYPES_CORRECTED_SQL = f"""WITH {STAR_CTES},
+{_kpi_groups("listing_neighbourhood", ACTIVE, "count(DISTINCT CASE WHEN host_is_superhost = 1 THEN host_id END)").strip()},
+area_mart AS ({_kpi_select("listing_neighbourhood", True, "(PARTITION BY listing_neighbourhood ORDER BY m)")}),
+areas AS (
+    SELECT listing_neighbourhood,
+           {rounded('sum(CAST(avg_estimated_revenue_per_active_listing AS DECIMAL(38,2)))', 'count(avg_estimated_revenue_per_active_listing)', 2)} AS area_revenue
+    FROM area_mart WHERE listing_neighbourhood IS NOT NULL GROUP BY ALL
+),
+ranked AS (SELECT *, rank() OVER (ORDER BY area_revenue DESC) AS area_rank FROM areas WHERE area_revenue IS NOT NULL),
+types AS (
+    SELECT listing_neighbourhood, property_type, room_type, accommodates, sum(30 - availability_30) FILTER (WHERE {ACTIVE}) AS total_stays
+    FROM enriched GROUP BY ALL
+),
+best AS (SELECT *, rank() OVER (PARTITION BY listing_neighbourhood ORDER BY total_stays DESC NULLS LAST) AS r FROM types)
+SELECT CAST(a.area_rank AS INTEGER) AS area_rank, a.listing_neighbourhood, a.area_revenue, b.property_type, b.room_type, b.accommodates, b.total_stays
+FROM ranked a JOIN best b USING (listing_neighbourhood)
+WHERE a.area_rank <= 15 AND b.r = 1"""

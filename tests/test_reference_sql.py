@@ -53,6 +53,10 @@ CHECKED = [
     "review_activity_by_area_month",
     "listing_state_as_of",
     "unmapped_areas_report",
+    "revenue_extremes_demographics_corrected",
+    "age_revenue_correlation",
+    "age_revenue_correlation_corrected",
+    "best_listing_types_corrected",
 ]
 
 
