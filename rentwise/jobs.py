@@ -28,8 +28,7 @@ def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Publish a mart as a temporary view for ad-hoc SQL and return the view."""
-    df.createOrReplaceTempView(name)
-    return spark.table(name)
+    return refresh.publish_view(spark, df, name)
 
 
 # Bronze and silver -----------------------------------------------------------
@@ -391,7 +390,7 @@ def approx_distinct_hosts_by_month(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _load_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    target = os.path.join(new_run_dir(spark, f"load_{name}"), name)
+    target = landing.create_raw_tables(spark, new_run_dir(spark, f"load_{name}"))[f"raw_{name}"]
     landing.replace_table(tables.read_table(spark, data_dir, name), target, name)
     return spark.read.parquet(target)
 

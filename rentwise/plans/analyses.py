@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.metrics import annualise, estimate_revenue, label_cases, round_div
 from rentwise.operators.joins import bounded_broadcast, match_key
-from rentwise.operators.ranking import rank_by, top_bottom_k, top_k_with_ties
+from rentwise.operators.ranking import top_bottom_k, top_k_with_ties
 from rentwise.operators.stats import pearson_corr, threshold_coverage
 from rentwise.plans.marts import CORRECTED, LITERAL
 

@@ -21,11 +21,24 @@ REPORT_SCHEMA = StructType(
 )
 
 
-def _store(spark: SparkSession, df: DataFrame, warehouse_dir: str, layer: str, name: str, report: list) -> DataFrame:
+def materialize_table(spark: SparkSession, df: DataFrame, warehouse_dir: str, layer: str, name: str) -> DataFrame:
+    """Replace the stored table ``<warehouse_dir>/<layer>/<name>`` with ``df``, register it
+    as a view under ``name`` and return it read back from storage (cutting lineage)."""
     path = os.path.join(warehouse_dir, layer, name)
     df.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     stored.createOrReplaceTempView(name)
+    return stored
+
+
+def publish_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Publish a DataFrame for ad-hoc SQL as a view computed when read."""
+    df.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def _store(spark: SparkSession, df: DataFrame, warehouse_dir: str, layer: str, name: str, report: list) -> DataFrame:
+    stored = materialize_table(spark, df, warehouse_dir, layer, name)
     report.append((name, layer, stored.count()))
     return stored
 
@@ -60,6 +73,5 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, warehouse_dir: str) ->
         "mart_host_neighbourhood": marts.mart_host_neighbourhood(enriched, s_suburbs, marts.LITERAL),
     }
     for name, df in published.items():
-        df.createOrReplaceTempView(name)
-        report.append((name, "mart", spark.table(name).count()))
+        report.append((name, "mart", publish_view(spark, df, name).count()))
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -24,6 +24,7 @@ the version it joins to.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -122,10 +123,20 @@ def _enrich(fact: DataFrame, hosts: DataFrame, listings: DataFrame) -> DataFrame
 
 
 def refresh_mart_months(spark: SparkSession, layout: ReplayLayout, month_fact: DataFrame, hosts: DataFrame, listings: DataFrame) -> None:
-    """Recompute the stored area-month aggregates of the scrape months a month's rows touch."""
-    all_fact = star.fact_listings(silver.silver_listings(bronze.bronze_listings(spark.read.parquet(layout.raw_listings))))
-    touched = month_fact.select(F.trunc("scraped_date", "month").alias("_month")).distinct()
-    rows = all_fact.withColumn("_month", F.trunc("scraped_date", "month")).join(touched, "_month", "left_semi").drop("_month")
+    """Recompute the stored area-month aggregates of the scrape months a month's rows touch.
+
+    The touched months are the few distinct scrape months of one extract;
+    they become a ``scraped_date`` range that the Parquet scan of the raw
+    table pushes down, so row groups of other months are skipped.
+    """
+    touched = sorted(r[0] for r in month_fact.select(F.trunc("scraped_date", "month")).distinct().collect() if r[0] is not None)
+    if not touched:
+        return
+    low = touched[0].isoformat()
+    high = (touched[-1].replace(day=28) + dt.timedelta(days=4)).replace(day=1).isoformat()
+    raw = spark.read.parquet(layout.raw_listings).where((F.col("scraped_date") >= low) & (F.col("scraped_date") < high))
+    all_fact = star.fact_listings(silver.silver_listings(bronze.bronze_listings(raw)))
+    rows = all_fact.where(F.trunc("scraped_date", "month").isin(touched))
     enriched = _enrich(rows, hosts, listings)
     state = enriched.groupBy("listing_neighbourhood", F.trunc("scraped_date", "month").alias("_month")).agg(
         *marts.kpi_aggregates(marts.CORRECTED)
