@@ -400,6 +400,11 @@ def load_census_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_raw(spark, data_dir, tables.CENSUS_MEDIANS)
 
 
+def load_census_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the raw census person-count table with the landed table."""
+    return _load_raw(spark, data_dir, tables.CENSUS_PERSONS)
+
+
 def load_lga_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the raw area code lookup with the landed table."""
     return _load_raw(spark, data_dir, tables.LGA_CODES)
@@ -445,8 +450,9 @@ def replay_months_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all monthly extracts in calendar order, advancing histories and marts after each."""
     months, extract_for = _months_and_extracts(spark, data_dir)
     run = new_run_dir(spark, "replay")
+    raw_tables = landing.create_raw_tables(spark, os.path.join(run, "raw"))
     for name in (tables.LGA_CODES, tables.LGA_SUBURBS, tables.CENSUS_PERSONS, tables.CENSUS_MEDIANS):
-        landing.replace_table(tables.read_table(spark, data_dir, name), os.path.join(run, "raw", name), name)
+        landing.replace_table(tables.read_table(spark, data_dir, name), raw_tables[f"raw_{name}"], name)
     layout = replay.replay_months(spark, extract_for, months, run)
     return replay.final_histories(spark, layout, months[-1])
 

@@ -66,7 +66,7 @@ class ReplayLayout:
 
     @property
     def raw_listings(self) -> str:
-        return os.path.join(self.root, "raw", "listings")
+        return os.path.join(self.root, "raw", "raw_listings")
 
     def history(self, entity: str, month: str) -> str:
         return os.path.join(self.root, "history", entity, month)
