@@ -121,7 +121,7 @@ def enriched_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_listing_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly KPIs per listing area, as the original SQL computes them; published as a view."""
+    """Monthly KPIs per listing area, by the established formulas; published as a view."""
     df = marts.mart_listing_neighbourhood(_wh(spark, data_dir).enriched_fact, marts.LITERAL)
     return _publish(spark, df, "mart_listing_neighbourhood")
 
@@ -132,7 +132,7 @@ def mart_listing_neighbourhood_corrected(spark: SparkSession, data_dir: str) ->
 
 
 def mart_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly KPIs per listing type and area, as the original SQL computes them; published as a view."""
+    """Monthly KPIs per listing type and area, by the established formulas; published as a view."""
     df = marts.mart_property_type(_wh(spark, data_dir).enriched_fact, marts.LITERAL)
     return _publish(spark, df, "mart_property_type")
 
@@ -143,7 +143,7 @@ def mart_property_type_corrected(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def mart_host_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly hosts and revenue per host area, as the original SQL computes them; published as a view."""
+    """Monthly hosts and revenue per host area, by the established formulas; published as a view."""
     wh = _wh(spark, data_dir)
     df = marts.mart_host_neighbourhood(wh.enriched_fact, wh.silver_lga_suburbs, marts.LITERAL)
     return _publish(spark, df, "mart_host_neighbourhood")
@@ -167,7 +167,7 @@ def _type_mart(wh: Warehouse, semantics: str) -> DataFrame:
 
 
 def revenue_extremes_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Census profile of the three highest- and lowest-revenue areas, as the original SQL ranks them."""
+    """Census profile of the three highest- and lowest-revenue areas, ranked by the established formulas."""
     wh = _wh(spark, data_dir)
     return analyses.revenue_extremes_demographics(_area_mart(wh, marts.LITERAL), wh.dim_lga_suburb, wh.dim_census, marts.LITERAL)
 
@@ -191,7 +191,7 @@ def age_revenue_correlation_corrected(spark: SparkSession, data_dir: str) -> Dat
 
 
 def best_listing_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing type's stays and revenue in the five best-earning areas, as the original SQL picks them."""
+    """Every listing type's stays and revenue in the five best-earning areas, picked by the established formulas."""
     wh = _wh(spark, data_dir)
     return analyses.best_listing_types(_area_mart(wh, marts.LITERAL), _type_mart(wh, marts.LITERAL), marts.LITERAL)
 
@@ -203,7 +203,7 @@ def best_listing_types_corrected(spark: SparkSession, data_dir: str, k: int = 15
 
 
 def host_lga_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multi-listing hosts in one area or several, as the original SQL counts them."""
+    """Multi-listing hosts in one area or several, counted by the established formulas."""
     wh = _wh(spark, data_dir)
     return analyses.host_lga_concentration(wh.fact_listings, wh.dim_property, marts.LITERAL)
 
@@ -215,7 +215,7 @@ def host_lga_concentration_corrected(spark: SparkSession, data_dir: str) -> Data
 
 
 def mortgage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of single-listing hosts covering the area mortgage, as the original SQL counts it."""
+    """Share of single-listing hosts covering the area mortgage, counted by the established formulas."""
     wh = _wh(spark, data_dir)
     return analyses.mortgage_coverage(wh.fact_listings, wh.dim_property, wh.dim_census, wh.dim_lga_suburb, marts.LITERAL)
 

@@ -3,7 +3,7 @@
 Each analysis takes the marts or star tables as arguments, so a caller can
 compute a mart once (or read it from storage) and feed several analyses.
 ``semantics`` works as in :mod:`rentwise.plans.marts`: ``literal`` follows
-the original SQL, ``corrected`` follows the question it asks.
+the established formulas, ``corrected`` follows the question it asks.
 """
 
 from __future__ import annotations

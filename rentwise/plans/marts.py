@@ -1,7 +1,7 @@
 """Monthly marts over the enriched fact.
 
-``semantics="literal"`` computes each metric as the warehouse's original SQL
-does; ``semantics="corrected"`` computes what the metric definitions
+``semantics="literal"`` computes each metric by the established formulas,
+kept so that published series stay comparable; ``semantics="corrected"`` computes what the metric definitions
 describe. Both modes share one plan, so a switch changes expressions only:
 
 ========================  ================================  ===================================
