@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from rentwise.operators.history import scd2_merge
 from rentwise.plans import bronze, marts, silver, star
 from rentwise.plans.silver import HOST_ATTRIBUTES, PROPERTY_ATTRIBUTES
-from rentwise.sources.landing import clean_extract, write_listing_month
+from rentwise.sources.landing import clean_extract, path_exists, write_listing_month
 from rentwise.sources.schemas import EXTRACT_COLUMNS
 
 LOG = logging.getLogger("rentwise.replay")
@@ -82,10 +82,9 @@ class ReplayLayout:
 
 def completed_months(spark: SparkSession, layout: ReplayLayout) -> list[str]:
     """Months recorded as completed, in calendar order (empty for a new replay)."""
-    try:
-        done = spark.read.option("recursiveFileLookup", "true").json(layout.progress)
-    except Exception:
+    if not path_exists(spark, layout.progress):
         return []
+    done = spark.read.option("recursiveFileLookup", "true").json(layout.progress)
     if "month" not in done.columns:
         return []
     return calendar_order([r["month"] for r in done.select("month").distinct().collect()])
