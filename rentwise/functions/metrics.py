@@ -28,7 +28,13 @@ def round_div(num: Column | str, den: Column | str, places: int = 2, num_scale:
     0.01. ``num`` and ``den`` may each carry up to ``num_scale`` decimals
     (prices carry two); both are scaled to exact integers first. NULL when
     either side is NULL or ``den`` is 0.
+
+    When both sides are given as SQL expression text the whole rounding is
+    built as one expression, which is cheaper to construct than composing
+    it column by column.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(round_div_sql(num, den, places, num_scale))
     n = _as_integer(_col(num), num_scale)
     d = _as_integer(_col(den), num_scale)
     top = F.abs(n) * F.lit(2 * 10**places) + F.abs(d)
@@ -39,6 +45,18 @@ def round_div(num: Column | str, den: Column | str, places: int = 2, num_scale:
     return F.when(d != 0, signed.cast("double") / F.lit(float(10**places)))
 
 
+def round_div_sql(num: str, den: str, places: int = 2, num_scale: int = 0) -> str:
+    """SQL text of :func:`round_div` for SQL expressions ``num`` and ``den``."""
+    scale = 10**num_scale
+    n = f"CAST(CAST(({num}) AS DECIMAL(38,{num_scale})) * {scale} AS DECIMAL(38,0))"
+    d = f"CAST(CAST(({den}) AS DECIMAL(38,{num_scale})) * {scale} AS DECIMAL(38,0))"
+    top = f"CAST(abs({n}) * {2 * 10**places} + abs({d}) AS DECIMAL(38,0))"
+    bottom = f"CAST(abs({d}) * 2 AS DECIMAL(38,0))"
+    magnitude = f"({top} div {bottom})"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{magnitude} ELSE {magnitude} END)"
+    return f"(CASE WHEN {d} <> 0 THEN CAST({signed} AS DOUBLE) / {float(10**places)} END)"
+
+
 def round_half_away(value: Column | str, places: int = 2) -> Column:
     """Round a decimal or double to ``places`` decimals, halves away from zero."""
     return F.round(_col(value), places)

@@ -87,28 +87,26 @@ def kpi_aggregates(semantics: str) -> list[Column]:
 
 def kpi_columns(grouped: DataFrame, semantics: str, window: Window) -> DataFrame:
     """Finish the KPI columns of per-group aggregates; ``window`` orders the change metrics."""
-    active = F.col("_active")
-    inactive = F.col("_rows") - F.col("_active")
-    rate = round_div(F.lit(100) * active, F.col("_rows"))
+    rate = round_div("100 * _active", "_rows")
     if semantics == LITERAL:
-        rate = F.when(active > 0, rate)
-        superhost = F.when(F.col("_superhosts") == 1, round_div(F.lit(100), F.col("distinct_hosts"))).otherwise(F.lit(0.0))
+        rate = F.when(F.col("_active") > 0, rate)
+        superhost = F.when(F.col("_superhosts") == 1, round_div("100", "distinct_hosts")).otherwise(F.lit(0.0))
     else:
-        superhost = round_div(F.lit(100) * F.col("_superhosts"), F.col("distinct_hosts"))
-
-    def change(current: Column) -> Column:
-        previous = F.lag(current).over(window)
-        return round_div(F.lit(100) * (current - previous), previous)
-
-    return grouped.select(
+        superhost = round_div("100 * _superhosts", "distinct_hosts")
+    with_previous = grouped.select(
+        "*",
+        F.lag("_active").over(window).alias("_prev_active"),
+        F.lag(F.col("_rows") - F.col("_active")).over(window).alias("_prev_inactive"),
+    )
+    return with_previous.select(
         "*",
         rate.alias("active_listing_rate"),
-        round_div(F.col("_price_sum"), F.col("_price_n"), num_scale=2).alias("avg_active_price"),
+        round_div("_price_sum", "_price_n", num_scale=2).alias("avg_active_price"),
         superhost.alias("superhost_rate"),
-        round_div(F.col("_rating_sum"), F.col("_rating_n"), num_scale=4).alias("avg_active_review_score"),
-        change(active).alias("percentage_change_active_listings"),
-        change(inactive).alias("percentage_change_inactive_listings"),
-        round_div(F.col("_revenue_sum"), F.col("_revenue_n"), num_scale=2).alias("avg_estimated_revenue_per_active_listing"),
+        round_div("_rating_sum", "_rating_n", num_scale=4).alias("avg_active_review_score"),
+        round_div("100 * (_active - _prev_active)", "_prev_active").alias("percentage_change_active_listings"),
+        round_div("100 * ((_rows - _active) - _prev_inactive)", "_prev_inactive").alias("percentage_change_inactive_listings"),
+        round_div("_revenue_sum", "_revenue_n", num_scale=2).alias("avg_estimated_revenue_per_active_listing"),
     )
 
 

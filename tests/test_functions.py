@@ -106,3 +106,11 @@ def test_surrogate_key(spark):
     rows = df.select(surrogate_key("l", "d").alias("k"), surrogate_key("x", "y").alias("k2")).collect()
     assert rows[0]["k"] == "2ad46ea19c6ea7736adc8f74a6be0d4e"
     assert rows[0]["k2"] != rows[1]["k2"]
+
+
+def test_round_div_sql_text_matches_columns(spark):
+    rows = [(Decimal(n), d) for n, d in [(1, 8), (-1, 8), (100, 20001), (5, 0), (7, -2), (-1001, 400)]]
+    df = spark.createDataFrame(rows, "n decimal(20,3), d long")
+    by_columns = df.select(round_div(F.col("n"), F.col("d"), num_scale=3).alias("r")).collect()
+    by_text = df.select(round_div("n", "d", num_scale=3).alias("r")).collect()
+    assert by_columns == by_text
