@@ -341,6 +341,11 @@ def price_outliers_by_area_month(spark: SparkSession, data_dir: str) -> DataFram
     return revenue.price_outliers_by_area_month(_wh(spark, data_dir).enriched_fact)
 
 
+def occupancy_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the next 30 nights booked per area and month, over active rows."""
+    return revenue.occupancy_by_area_month(_wh(spark, data_dir).enriched_fact)
+
+
 def host_listing_area_crossmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts and listings per pair of host home area and listing area."""
     wh = _wh(spark, data_dir)

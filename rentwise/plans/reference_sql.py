@@ -601,3 +601,12 @@ best AS (SELECT *, rank() OVER (PARTITION BY listing_neighbourhood ORDER BY tota
 SELECT CAST(a.area_rank AS INTEGER) AS area_rank, a.listing_neighbourhood, a.area_revenue, b.property_type, b.room_type, b.accommodates, b.total_stays
 FROM ranked a JOIN best b USING (listing_neighbourhood)
 WHERE a.area_rank <= 15 AND b.r = 1"""
+
+OCCUPANCY_BY_AREA_MONTH_SQL = f"""WITH {STAR_CTES},
+g AS (
+    SELECT listing_neighbourhood AS area, strftime(scraped_date, '%Y-%m') AS month,
+           count(*) FILTER (WHERE {ACTIVE} AND availability_30 IS NOT NULL) AS active_rows,
+           sum(30 - availability_30) FILTER (WHERE {ACTIVE} AND availability_30 IS NOT NULL) AS booked_nights
+    FROM enriched GROUP BY ALL
+)
+SELECT area, month, active_rows, booked_nights, {rounded('100 * booked_nights', '30 * active_rows')} AS occupancy_pct FROM g"""

@@ -269,3 +269,24 @@ def revenue_census_linear_fit(spark: SparkSession, points: DataFrame) -> DataFra
     terms = ["intercept", *LINEAR_FIT_FEATURES]
     schema = StructType([StructField("term", StringType()), StructField("coefficient", DoubleType()), StructField("n_points", LongType())])
     return spark.createDataFrame([(t, c, n) for t, c in zip(terms, coefficients)], schema)
+
+
+def occupancy_by_area_month(enriched: DataFrame) -> DataFrame:
+    """Share of the next 30 nights booked, per area and month, over active rows.
+
+    Booked nights are ``30 - availability_30``; the share divides their sum
+    by 30 nights for each active row with a known availability.
+    """
+    active = _active() & F.col("availability_30").isNotNull()
+    booked = F.when(active, F.lit(30) - F.col("availability_30"))
+    counts = enriched.groupBy(F.col("listing_neighbourhood").alias("area"), month_key("scraped_date").alias("month")).agg(
+        F.count_if(active).alias("active_rows"),
+        F.sum(booked).alias("booked_nights"),
+    )
+    return counts.select(
+        "area",
+        "month",
+        "active_rows",
+        "booked_nights",
+        round_div("100 * booked_nights", "30 * active_rows").alias("occupancy_pct"),
+    )

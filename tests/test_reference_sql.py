@@ -53,6 +53,7 @@ CHECKED = [
     "review_activity_by_area_month",
     "listing_state_as_of",
     "unmapped_areas_report",
+    "occupancy_by_area_month",
     "revenue_extremes_demographics_corrected",
     "age_revenue_correlation",
     "age_revenue_correlation_corrected",
