@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentwise.llm import byte_bpe, language, secret_scan, token_files
+from rentwise.llm import byte_bpe, decontaminate, language, near_copies, secret_scan, token_files
 from rentwise.llm.frames import read_table, with_text_columns
 from rentwise.session import new_run_dir
 
@@ -67,3 +67,16 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     models = secret_scan.MarkovRatio(*secret_scan.labelled_samples(documents))
     return span_digest(secret_scan.find_secrets(documents, models), "secrets", secret_scan.PATTERN_KINDS)
+
+
+def find_benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, with the items that they come from."""
+    found = decontaminate.find_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated"
+    )
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document, and whether the document is the one to keep."""
+    return near_copies.find_near_copies(read_table(spark, data_dir, "documents"))
