@@ -9,10 +9,11 @@ LEAST_COLLISIONS coordinates is compared on its full sets.
   of a document, so only the rarest values are posted.
 - Skip: the commoner values are never merged; a candidate pair's signatures are
   compared instead, which counts all its collisions.
-- Equal sets are one node. In a long posting list, every set is compared with
-  one of the list; what that doesn't connect is compared again, with others or
-  in the end with all, so lists never give all their pairs, yet no link between
-  components is lost.
+- Equal sets are one node, and a short posting list gives all its pairs. In a long
+  one each set is compared with the same one first. What that leaves apart is
+  compared with the whole list, in blocks that count all their common shingles at
+  once and give only the links that join components. So no list gives all its
+  pairs, yet no link between components is lost.
 """
 
 from __future__ import annotations
@@ -33,11 +34,11 @@ SHINGLE_WORDS = 4
 #: Least similarity, in percent of the joint set.
 LEAST_PERCENT = 80
 #: A pair at the least similarity has fewer than the least collisions once in 200,000 times.
-SIGNATURE, LEAST_COLLISIONS = 64, 36
-#: By round: a list with so few sets outside its main component gives all pairs that they are in. After these rounds every list does.
-FEW = [4, 64, 1024]
-#: Sets compared with one partner in a single task.
-SHARE = 500
+SIGNATURE, LEAST_COLLISIONS = 40, 20
+#: A list of up to so many sets gives all its pairs.
+SHORT = 12
+#: Sets compared with one first set, and sets of a block that a list is compared with, in a single task.
+SHARE, BLOCK = 500, 1000
 
 _KNOWN_WORDS = 400_000
 _MIX = np.random.default_rng(7).integers(1 << 62, size=SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,64 +109,111 @@ def rare_postings(nodes: DataFrame) -> DataFrame:
     return held.select("node", F.explode(F.slice("tokens.token", F.lit(1), prefix)).alias("token"))
 
 
-def candidate_pairs(postings: DataFrame, turn: int) -> DataFrame:
-    """Pairs to compare (a, b) from lists (token, node, component) that hold several components.
-
-    Nodes outside a list's main component are paired with one node of it, or
-    with all nodes of other components if they are few or no round is left.
-    """
-    partner = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node"))["node"]
-    parts = postings.groupBy("token", "component").agg(F.count("*").alias("n"), partner.alias("partner"))
-    main = F.max(F.struct("n", "component", "partner"))
-    lists = parts.groupBy("token").agg(F.sum("n").alias("total"), F.count("*").alias("parts"), main.alias("main")).filter("parts > 1")
-    outside = postings.join(lists, "token").filter("component != main.component")
-    few = F.col("total") - F.col("main.n") <= FEW[turn] if turn < len(FEW) else F.lit(True)
-    one = outside.filter(~few).select(F.col("node").alias("a"), F.col("main.partner").alias("b"))
-    rest = outside.filter(few).select("token", F.col("node").alias("a"), F.col("component").alias("component_a"))
-    every = rest.join(postings, "token").filter("component != component_a").select("a", F.col("node").alias("b"))
-    pairs = one.unionByName(every)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def colliding(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs whose signatures have enough values in common."""
+def first_pairs(postings: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs to compare (a, b) from lists (token, node): all that collide often enough in short lists, those with the least node in long ones."""
+    sized = postings.join(postings.groupBy("token").agg(F.count("*").alias("total"), F.min("node").alias("least")), "token")
+    long = sized.filter((F.col("total") > SHORT) & (F.col("node") != F.col("least"))).select(F.col("least").alias("a"), F.col("node").alias("b"))
+    short = sized.filter(F.col("total") <= SHORT).select("token", "node")
+    pairs = short.withColumnRenamed("node", "a").join(short.withColumnRenamed("node", "b"), "token").filter("a < b").select("a", "b").distinct()
     of = lambda side: nodes.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}"))
     same = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda x: x))
-    return pairs.join(of("a"), "a").join(of("b"), "b").filter(same >= LEAST_COLLISIONS).select("a", "b")
+    return pairs.join(of("a"), "a").join(of("b"), "b").filter(same >= LEAST_COLLISIONS).select("a", "b").union(long).distinct()
+
 
+def _in_tasks(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Texts of the rows (leader, share, place, node), those of one leader and share in a task, ordered by place."""
+    sent = rows.join(texts, "node").select("leader", "share", "place", "node", "text")
+    return sent.repartition("leader", "share").sortWithinPartitions("leader", "share", "place")
 
-def similar(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough.
 
     A pair's first text is sent once for up to SHARE second ones, which follow
     it in the same task.
     """
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
-    leaders = shares.select(F.col("a").alias("node"), F.col("a").alias("leader"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(False).alias("follows"))
+    leaders = shares.select(F.col("a").alias("leader"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(0).alias("place"), F.col("a").alias("node"))
     share = F.pmod(F.xxhash64("b"), F.col("shares")).cast("int")
-    followers = pairs.join(shares, "a").select(F.col("b").alias("node"), F.col("a").alias("leader"), share.alias("share"), F.lit(True).alias("follows"))
-    places = leaders.unionByName(followers).groupBy("node").agg(F.collect_list(F.struct("leader", "share", "follows")).alias("places"))
-    wanted = places.join(nodes.select("node", F.col("doc_id").alias("at"), "text_key"), "node")
-    texts = documents.select("doc_id", "text").withColumn("text_key", F.md5("text")).join(wanted, ["text_key"]).filter(F.col("doc_id").eqNullSafe(F.col("at")))
-    sent = texts.select("node", "text", F.explode("places").alias("place")).select("place.*", "node", "text")
-    in_order = sent.repartition("leader", "share").sortWithinPartitions("leader", "share", "follows")
+    followers = pairs.join(shares, "a").select(F.col("a").alias("leader"), share.alias("share"), F.lit(1).alias("place"), F.col("b").alias("node"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, first, size = _shingler(), np.array([], dtype=np.uint64), 0
+        shingler, first = _shingler(), np.array([], dtype=np.uint64)
         for batch in batches:
-            leaders, _, follows, nodes, texts = batch.columns
             found = []
-            for row, text in enumerate(texts.cast(pa.binary())):
+            for row, (place, text) in enumerate(zip(batch.column(2).to_pylist(), batch.column(4).cast(pa.binary()), strict=True)):
                 own = shingler.shingles(text.as_py())
-                if not follows[row].as_py():
-                    first, size = own, len(own)
+                if place == 0:
+                    first = own
                     continue
-                common = int((first[np.minimum(np.searchsorted(first, own), size - 1)] == own).sum())
-                if 100 * common >= LEAST_PERCENT * (size + len(own) - common):
+                common = int((first[np.minimum(np.searchsorted(first, own), len(first) - 1)] == own).sum())
+                if 100 * common >= LEAST_PERCENT * (len(first) + len(own) - common):
                     found.append(row)
-            yield pa.RecordBatch.from_arrays([leaders.take(pa.array(found, type=pa.int64())), nodes.take(pa.array(found, type=pa.int64()))], names=["a", "b"])
+            rows = pa.array(found, type=pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(3).take(rows)], names=["a", "b"])
+
+    return _in_tasks(leaders.unionByName(followers), texts).mapInArrow(compare, "a binary, b binary")
+
+
+class Block:
+    """Sets that others are compared with, all at once."""
+
+    def __init__(self, nodes: list[bytes], sets: list[np.ndarray]):
+        self.nodes, self.sizes = nodes, np.array([len(s) for s in sets])
+        owners, shingles = np.repeat(np.arange(len(sets)), self.sizes), np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        self.owners = owners[order]
+        self.shingles, starts = np.unique(shingles[order], return_index=True)
+        self.ends = np.append(starts, len(order))
+        self.part = np.arange(len(sets))
+
+    def links(self, node: bytes, own: np.ndarray) -> list[bytes]:
+        """Nodes that the set is similar to: one of each part of the block that isn't joined yet, and then is."""
+        at = np.minimum(np.searchsorted(self.shingles, own), len(self.shingles) - 1)
+        at = at[self.shingles[at] == own]
+        holders = [self.owners[a:b] for a, b in zip(self.ends[at], self.ends[at + 1], strict=True)]
+        common = np.bincount(np.concatenate([*holders, np.array([], dtype=np.int64)]), minlength=len(self.nodes))
+        similar = np.flatnonzero(100 * common >= LEAST_PERCENT * (self.sizes + len(own) - common))
+        parts, first = np.unique(self.part[similar], return_index=True)
+        if len(parts) > 1:
+            self.part[np.isin(self.part, parts)] = parts[0]
+        return [self.nodes[i] for i in similar[first] if self.nodes[i] != node]
+
+
+def remaining_links(postings: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between components that still share a long list.
+
+    Lists with the same least node are taken together. The sets outside their
+    main component form blocks, and every set of the lists passes each block.
+    """
+    lists = postings.groupBy("token").agg(F.count("*").alias("total"), F.min("node").alias("leader")).filter(F.col("total") > SHORT)
+    members = postings.join(lists, "token").select("leader", "node").distinct().join(labels, "node")
+    parts = members.groupBy("leader", "component").agg(F.count("*").alias("n")).groupBy("leader").agg(F.sum("n").alias("total"), F.max(F.struct("n", "component")).alias("main"))
+    blocks = parts.filter("total > main.n").select("leader", F.col("main.component").alias("main"), F.ceil((F.col("total") - F.col("main.n")) / BLOCK).cast("int").alias("blocks"))
+    members = members.join(blocks, "leader")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    held = members.filter("component != main").select("leader", own.alias("share"), F.lit(0).alias("place"), "node")
+    passing = members.select("leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("share"), F.lit(1).alias("place"), "node")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, block, nodes, sets, group = _shingler(), None, [], [], None
+        for batch in batches:
+            a, b = [], []
+            for leader, share, place, node, text in zip(*(column.to_pylist() for column in batch.columns[:4]), batch.column(4).cast(pa.binary()), strict=True):
+                own = shingler.shingles(text.as_py())
+                if (leader, share) != group:
+                    group, block, nodes, sets = (leader, share), None, [], []
+                if place == 0:
+                    nodes.append(node)
+                    sets.append(own)
+                elif nodes:
+                    block = block or Block(nodes, sets)
+                    found = block.links(node, own)
+                    a += [node] * len(found)
+                    b += found
+            yield pa.RecordBatch.from_arrays([pa.array(a, type=pa.binary()), pa.array(b, type=pa.binary())], names=["a", "b"])
 
-    return in_order.mapInArrow(compare, "a binary, b binary")
+    return _in_tasks(held.unionByName(passing), texts).mapInArrow(compare, "a binary, b binary")
 
 
 def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -202,16 +250,12 @@ def find_near_copies(documents: DataFrame) -> DataFrame:
     nodes = stored(picked.filter(is_first).select("node", "doc_id", "text_key", "signature").dropDuplicates(["node"]), "near-copy-nodes")
     postings = stored(rare_postings(nodes), "near-copy-postings")
     labels = stored(postings.select("node", F.col("node").alias("component")).distinct(), "near-copy-labels")
-    compared = None
-    for turn in range(len(FEW) + 1):
-        pairs = candidate_pairs(postings.join(labels, "node"), turn)
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "near-copy-pairs")
-        if not pairs.isEmpty():
-            links = similar(stored(colliding(pairs, nodes), "near-copy-candidates"), nodes, documents)
-            labels = connect(labels, links)
-            compared = pairs if compared is None else compared.unionByName(pairs)
+    wanted = nodes.join(labels, "node", "left_semi").select("node", F.col("doc_id").alias("at"), "text_key")
+    texts = documents.select("doc_id", "text").withColumn("text_key", F.md5("text")).join(wanted, "text_key").filter(F.col("doc_id").eqNullSafe(F.col("at")))
+    texts = stored(texts.select("node", "text"), "near-copy-texts")
+    pairs = stored(first_pairs(postings, nodes), "near-copy-pairs")
+    labels = connect(labels, similar_pairs(pairs, texts))
+    labels = connect(labels, remaining_links(postings, labels, texts))
     grouped = sets.select("doc_id", "n_shingles", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = grouped.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     own = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
