@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentwise.llm import byte_bpe, decontaminate, language, near_copies, secret_scan, token_files
+from rentwise.llm import byte_bpe, decontaminate, language, long_repeats, near_copies, secret_scan, token_files
 from rentwise.llm.frames import read_table, with_text_columns
 from rentwise.session import new_run_dir
 
@@ -80,3 +80,10 @@ def find_benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies of every document, and whether the document is the one to keep."""
     return near_copies.find_near_copies(read_table(spark, data_dir, "documents"))
+
+
+def remove_long_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that lie in long strings found elsewhere too, and a digest of the others."""
+    cleaned = long_repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return cleaned.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
