@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm import byte_bpe, language, secret_scan
+from rentwise.llm import byte_bpe, decontaminate, language, near_copies, secret_scan
 from rentwise.llm.frames import read_table, stored
 
 
@@ -21,6 +21,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return language.predict(docs, model).filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
+def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near copies; documents without near copies all stay."""
+    return near_copies.drop_near_copies(docs)
+
+
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that don't repeat passages of the benchmark."""
+    return decontaminate.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+
+
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with each secret in a text replaced by a mark and ``n_chars`` counted again."""
     models = secret_scan.MarkovRatio(*secret_scan.labelled_samples(docs))
@@ -35,6 +45,8 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("language", keep_known_languages),
+    ("near copies", keep_one_copy),
+    ("benchmark", keep_uncontaminated),
     ("secrets", redact_secrets),
     ("encode", encode),
 ]
@@ -44,5 +56,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents of a data folder."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), f"pipeline-{name}")
+        docs = stored(stage(spark, docs, data_dir), f"pipeline-{name.replace(' ', '-')}")
     return docs

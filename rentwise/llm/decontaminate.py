@@ -90,15 +90,8 @@ def benchmark_passages(benchmark: DataFrame) -> DataFrame:
     return cut.select("item_id", length.alias("n"), F.explode(passages).alias("passage")).distinct()
 
 
-def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per row of ``documents`` (doc_id, text) with its overlap with ``benchmark`` (item_id, text).
-
-    Returns doc_id, n_words, n_hit (words inside any benchmark passage), items
-    (ids of the items with such passages, sorted as text) and contaminated (at
-    least one hit word in CLEAN_SHARE words). A null text has no words; a null
-    item_id is in no list, but its words count as hit. Repeated rows each get a
-    row. With an empty benchmark nothing is hit. Other columns are ignored.
-    """
+def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The result of find_overlaps with a key of each text."""
     passages = stored(benchmark_passages(benchmark), "benchmark-passages")
     # At most as many lengths as a passage has words.
     lengths = sorted(row.n for row in passages.select("n").distinct().collect())
@@ -110,6 +103,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     counted = texts.select("doc_id", "text_key", F.size(_loose_words(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return counted.join(hits, "text_key", "left").select(
+        "text_key",
         "doc_id",
         "n_words",
         n_hit.alias("n_hit"),
@@ -118,6 +112,18 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per row of ``documents`` (doc_id, text) with its overlap with ``benchmark`` (item_id, text).
+
+    Returns doc_id, n_words, n_hit (words inside any benchmark passage), items
+    (ids of the items with such passages, sorted as text) and contaminated (at
+    least one hit word in CLEAN_SHARE words). A null text has no words; a null
+    item_id is in no list, but its words count as hit. Repeated rows each get a
+    row. With an empty benchmark nothing is hit. Other columns are ignored.
+    """
+    return _overlaps(documents, benchmark).drop("text_key")
+
+
 def _passage_hits(texts: DataFrame, passages: DataFrame, lengths: list[int]) -> DataFrame:
     """Hit words and items of each text that has any."""
     fingerprints = stored(
@@ -146,5 +152,5 @@ def _passage_hits(texts: DataFrame, passages: DataFrame, lengths: list[int]) ->
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that repeat the benchmark; all their columns and repeated rows stay."""
-    overlaps = find_overlaps(documents, benchmark).filter("contaminated").select("doc_id").distinct()
-    return documents.join(overlaps.withColumnRenamed("doc_id", "contaminated_id"), F.col("doc_id").eqNullSafe(F.col("contaminated_id")), "left_anti")
+    found = _overlaps(documents, benchmark).filter("contaminated").select(F.col("text_key").alias("found_key")).distinct()
+    return documents.join(found, F.md5("text") == F.col("found_key"), "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentwise.llm import byte_bpe, decontaminate, language, long_repeats, near_copies, secret_scan, token_files
+from rentwise.llm import byte_bpe, decontaminate, language, long_repeats, near_copies, neighbours, private_data, secret_scan, token_files
 from rentwise.llm.frames import read_table, with_text_columns
 from rentwise.session import new_run_dir
 
@@ -87,3 +87,13 @@ def remove_long_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = long_repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
     return cleaned.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one by id."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the known forms, their digest and all spans."""
+    return span_digest(private_data.find_private_data(read_table(spark, data_dir, "documents")), "private", list(private_data.PATTERNS))

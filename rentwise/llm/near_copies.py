@@ -233,15 +233,8 @@ def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
     return stored(labels, "near-copy-labels")
 
 
-def find_near_copies(documents: DataFrame) -> DataFrame:
-    """One row per row of ``documents`` (doc_id, text) with its group of near copies.
-
-    Returns doc_id, n_shingles, component_id (the least doc_id that links of
-    similar documents lead to) and kept (whether that is its own). Equal texts
-    are in one group. A document without words is linked with nothing. Rows with
-    the same doc_id are judged by their own texts; a null doc_id is only a
-    group's id if the group has no other. Other columns are ignored.
-    """
+def _grouped(documents: DataFrame) -> DataFrame:
+    """doc_id, text_key and n_shingles of each row with the component of its set, null without words."""
     sets = stored(shingle_sets(documents), "shingle-sets")
     first = sets.filter("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     # Rows with equal sets have equal signatures, so any one will do.
@@ -256,7 +249,32 @@ def find_near_copies(documents: DataFrame) -> DataFrame:
     pairs = stored(first_pairs(postings, nodes), "near-copy-pairs")
     labels = connect(labels, similar_pairs(pairs, texts))
     labels = connect(labels, remaining_links(postings, labels, texts))
-    grouped = sets.select("doc_id", "n_shingles", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return sets.join(labels, "node", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("component", "node").alias("component"))
+
+
+def find_near_copies(documents: DataFrame) -> DataFrame:
+    """One row per row of ``documents`` (doc_id, text) with its group of near copies.
+
+    Returns doc_id, n_shingles, component_id (the least doc_id that links of
+    similar documents lead to) and kept (whether that is its own). Equal texts
+    are in one group. A document without words is linked with nothing. Rows with
+    the same doc_id are judged by their own texts; a null doc_id is only a
+    group's id if the group has no other. Other columns are ignored.
+    """
+    grouped = _grouped(documents)
     ids = grouped.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     own = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return grouped.join(ids, "component", "left").select("doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"))
+
+
+def drop_near_copies(documents: DataFrame) -> DataFrame:
+    """One row of each group of near copies, that of the least doc_id, with all columns.
+
+    Documents without words are in no group and all stay.
+    """
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = stored(_grouped(documents.filter(worded)).groupBy("component").agg(first).select("first.doc_id", "first.text_key"), "near-copies-kept")
+    keyed = documents.filter(worded).select(F.col("doc_id").alias("id"), F.md5("text").alias("text_key"), F.struct("*").alias("row"))
+    chosen = keyed.join(kept, (keyed.text_key == kept.text_key) & keyed.id.eqNullSafe(kept.doc_id), "left_semi").dropDuplicates(["id", "text_key"])
+    return chosen.select("row.*").unionByName(documents.filter(~worded))

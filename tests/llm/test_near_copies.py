@@ -73,3 +73,11 @@ def test_long_lists_lose_no_link(spark):
 
 def test_empty_table(spark):
     assert near_copies.find_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_copy_stays(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(3, text, "a"), (2, text + " end", "b"), (2, text + " end", "b"), (7, "other", "c"), (7, "another", "d"), (8, None, "e"), (9, " ", "f"), (None, text, "g")]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, text_key string"))
+    assert kept.columns == ["doc_id", "text", "text_key"]
+    assert sorted(r.text_key for r in kept.collect()) == ["b", "c", "d", "e", "f"]
