@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Characters that make up one word for title casing: any letter or digit.
 WORD_RUN_PATTERN = r"([\p{L}\p{N}]+|[^\p{L}\p{N}]+)"
@@ -33,15 +33,14 @@ def parse_price(text: Column | str) -> Column:
     away from zero; anything else (``NaN``, ``ask``, empty, NULL) is NULL.
     """
     cleaned = plain_decimal(text)
-    exact = cleaned.try_cast("decimal(38,10)")
-    return F.when(cleaned.rlike(PLAIN_DECIMAL_PATTERN), F.round(exact, 2).try_cast("decimal(32,2)"))
+    return F.when(cleaned.rlike(PLAIN_DECIMAL_PATTERN), cleaned.try_cast("decimal(32,2)"))
 
 
 def is_price_parsable(text: Column | str) -> Column:
     """True when the price text is a plain decimal number after cleaning."""
     cleaned = plain_decimal(text)
     return F.coalesce(
-        cleaned.rlike(PLAIN_DECIMAL_PATTERN) & cleaned.try_cast("decimal(38,10)").isNotNull(),
+        cleaned.rlike(PLAIN_DECIMAL_PATTERN) & cleaned.try_cast("decimal(32,2)").isNotNull(),
         F.lit(False),
     )
 

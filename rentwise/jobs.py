@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.plans import activity, analyses, approx, marts, quality, refresh, replay, revenue
+from rentwise.plans import activity, analyses, approx, marts, quality, refresh, replay, revenue, star
 from rentwise.plans.warehouse import Warehouse
 from rentwise.session import new_run_dir
 from rentwise.sources import jdbc, landing, tables
@@ -158,12 +159,18 @@ def mart_host_neighbourhood_corrected(spark: SparkSession, data_dir: str) -> Dat
 # Analyses ----------------------------------------------------------------------
 
 
+def _without_hosts(wh: Warehouse) -> DataFrame:
+    """Fact rows for marts of which only activity, stays and revenue are used: no host is joined or counted."""
+    nothing = F.lit(None)
+    return wh.fact_with_area.withColumns({"host_id": nothing.cast("bigint"), "host_is_superhost": nothing.cast("int")})
+
+
 def _area_mart(wh: Warehouse, semantics: str) -> DataFrame:
-    return marts.mart_listing_neighbourhood(wh.enriched_fact, semantics)
+    return marts.mart_listing_neighbourhood(_without_hosts(wh), semantics)
 
 
 def _type_mart(wh: Warehouse, semantics: str) -> DataFrame:
-    return marts.mart_property_type(wh.enriched_fact, semantics)
+    return marts.mart_property_type(_without_hosts(wh), semantics)
 
 
 def revenue_extremes_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,12 +315,12 @@ def listing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings, areas, active months and revenue per host."""
-    return revenue.host_portfolio(_wh(spark, data_dir).enriched_fact)
+    return revenue.host_portfolio(_wh(spark, data_dir).fact_with_area)
 
 
 def host_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top host share and Herfindahl index of revenue per area."""
-    return revenue.host_revenue_concentration(_wh(spark, data_dir).enriched_fact)
+    return revenue.host_revenue_concentration(_wh(spark, data_dir).fact_with_area)
 
 
 def top_hosts_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +330,7 @@ def top_hosts_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue trend per area."""
-    return revenue.area_monthly_revenue_trend(_wh(spark, data_dir).enriched_fact)
+    return revenue.area_monthly_revenue_trend(_wh(spark, data_dir).fact_with_area)
 
 
 def host_since_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,17 +340,17 @@ def host_since_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def room_type_mix_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Room type shares of listing rows per area and month."""
-    return revenue.room_type_mix_by_area(_wh(spark, data_dir).enriched_fact)
+    return revenue.room_type_mix_by_area(_wh(spark, data_dir).fact_with_area)
 
 
 def price_outliers_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active rows priced far from their area's monthly median."""
-    return revenue.price_outliers_by_area_month(_wh(spark, data_dir).enriched_fact)
+    return revenue.price_outliers_by_area_month(_wh(spark, data_dir).fact_with_area)
 
 
 def occupancy_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the next 30 nights booked per area and month, over active rows."""
-    return revenue.occupancy_by_area_month(_wh(spark, data_dir).enriched_fact)
+    return revenue.occupancy_by_area_month(_wh(spark, data_dir).fact_with_area)
 
 
 def host_listing_area_crossmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,6 +364,17 @@ def superhost_performance_by_month(spark: SparkSession, data_dir: str) -> DataFr
     return revenue.superhost_performance_by_month(_wh(spark, data_dir).enriched_fact)
 
 
+def price_band_mix_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of active listings in each nightly price band, per area and month."""
+    return revenue.price_band_mix_by_area(_wh(spark, data_dir).fact_with_area)
+
+
+def host_tenure_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per active listing by the host's completed years of membership."""
+    wh = _wh(spark, data_dir)
+    return revenue.host_tenure_revenue(star.attach_version_started_on(wh.fact_listings, wh.dim_host, "host_id", ["host_since"]))
+
+
 def area_demographic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population shares for every census area."""
     wh = _wh(spark, data_dir)
@@ -395,8 +413,15 @@ def approx_distinct_hosts_by_month(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _load_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    target = landing.create_raw_tables(spark, new_run_dir(spark, f"load_{name}"))[f"raw_{name}"]
-    landing.replace_table(tables.read_table(spark, data_dir, name), target, name)
+    return load_lookup(spark, data_dir, name, new_run_dir(spark, f"load_{name}"))
+
+
+def load_lookup(spark: SparkSession, data_dir: str, name: str, raw_dir: str) -> DataFrame:
+    """Replace the raw lookup ``name`` under ``raw_dir`` with the landed table; without one, its content stays."""
+    target = landing.create_raw_tables(spark, raw_dir)[f"raw_{name}"]
+    path = tables.table_path(data_dir, name)
+    landed = spark.read.parquet(path) if landing.path_exists(spark, path) else None
+    landing.replace_table(landed, target, name)
     return spark.read.parquet(target)
 
 
@@ -443,7 +468,10 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def _months_and_extracts(spark: SparkSession, data_dir: str):
     landed = _landed(spark, data_dir)
     files = [r["source_file"] for r in landed.select("source_file").distinct().collect()]
-    months = replay.calendar_order([f[: -len(".csv")] for f in files if f.endswith(".csv")])
+    unknown = sorted(str(f) for f in files if f is None or not re.fullmatch(r"[0-9]{2}_[0-9]{4}\.csv", f))
+    if unknown:
+        raise ValueError(f"rows of files that aren't named MM_YYYY.csv: {unknown[:5]}")
+    months = replay.calendar_order([f[: -len(".csv")] for f in files])
 
     def extract_for(month: str) -> DataFrame:
         return landed.where(F.col("source_file") == F.lit(f"{month}.csv"))

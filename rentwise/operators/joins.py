@@ -1,27 +1,10 @@
-"""Join helpers for fixed-size reference tables."""
+"""Join helpers."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reference tables (area codes, suburbs, census) have a few thousand rows.
-# A side is broadcast only after it is counted below this bound; a larger
-# side joins by shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``side`` for broadcast when it has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check costs one small
-    scan of the reference table. Beyond the bound the side is returned as it
-    is and Spark picks a shuffle join.
-    """
-    if side.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(side)
-    return side
-
 
 def match_key(text: Column | str) -> Column:
     """Name as compared regardless of case and outer spaces."""

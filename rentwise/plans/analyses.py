@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions.metrics import annualise, estimate_revenue, label_cases, round_div
-from rentwise.operators.joins import bounded_broadcast, match_key
+from rentwise.operators.joins import match_key
 from rentwise.operators.ranking import top_bottom_k, top_k_with_ties
 from rentwise.operators.stats import pearson_corr, threshold_coverage
 from rentwise.plans.marts import CORRECTED, LITERAL
@@ -53,7 +53,7 @@ def census_shares(census: DataFrame) -> list[Column]:
     total = F.col("total_persons_total")
 
     def share(part: Column) -> Column:
-        return F.when(total != 0, round_div(F.lit(100) * part, total))
+        return F.when(total != 0, round_div(F.lit(100).cast("bigint") * part, total))
 
     return [
         share(F.col("total_persons_female")).alias("pct_female"),
@@ -80,7 +80,7 @@ def area_revenue(mart: DataFrame, dim_suburb: DataFrame, semantics: str) -> Data
     months only, names matched ignoring case and outer spaces.
     """
     rows = mart if semantics == LITERAL else last_twelve_months(mart)
-    areas = bounded_broadcast(area_codes(dim_suburb, semantics))
+    areas = area_codes(dim_suburb, semantics)
     joined = rows.withColumn("_area_key", _mart_area_key(semantics)).join(areas, "_area_key")
     return joined.groupBy("lga_code", "listing_neighbourhood").agg(
         F.sum(_money(REVENUE)).alias("_revenue_sum"),
@@ -119,7 +119,7 @@ def revenue_extremes_demographics(mart: DataFrame, dim_suburb: DataFrame, census
     """
     revenue = area_revenue(mart, dim_suburb, semantics)
     ends = top_bottom_k(revenue, "revenue_per_active_listing", k, drop_nulls=(semantics == CORRECTED))
-    profiled = ends.join(bounded_broadcast(census), ends["lga_code"] == census["lga_code_2016"], "left")
+    profiled = ends.join(census, ends["lga_code"] == census["lga_code_2016"], "left")
     return profiled.select(
         "revenue_rank",
         "listing_neighbourhood",
@@ -138,7 +138,7 @@ def revenue_extremes_demographics(mart: DataFrame, dim_suburb: DataFrame, census
 def revenue_age_points(mart: DataFrame, dim_suburb: DataFrame, census: DataFrame, semantics: str = LITERAL) -> DataFrame:
     """One point per matched area: census medians and mean monthly revenue (non-NULL months)."""
     revenue = area_revenue(mart, dim_suburb, semantics)
-    return revenue.join(bounded_broadcast(census), revenue["lga_code"] == census["lga_code_2016"], "inner").select(
+    return revenue.join(census, revenue["lga_code"] == census["lga_code_2016"], "inner").select(
         "lga_code",
         "listing_neighbourhood",
         "median_age_persons",
@@ -273,7 +273,7 @@ def mortgage_coverage(fact: DataFrame, dim_property: DataFrame, census: DataFram
         where = dim_property.select("listing_id", "listing_neighbourhood").distinct()
         hosts = singles.join(revenue, "listing_id").join(where, "listing_id", "left")
         lookup = areas.withColumn("_name_key", F.col("lga_name"))
-        joined = hosts.join(bounded_broadcast(lookup), hosts["listing_neighbourhood"] == lookup["_name_key"], "left")
+        joined = hosts.join(lookup, hosts["listing_neighbourhood"] == lookup["_name_key"], "left")
         weight = F.coalesce(F.col("_suburbs"), F.lit(1))
     else:
         latest_month = F.trunc(fact.select(F.max("scraped_date")).scalar(), "month")
@@ -287,7 +287,7 @@ def mortgage_coverage(fact: DataFrame, dim_property: DataFrame, census: DataFram
         lookup = areas.groupBy("lga_code", "lga_name", "annual_mortgage").agg(F.lit(1).alias("_suburbs")).withColumn(
             "_name_key", match_key("lga_name")
         )
-        joined = hosts.join(bounded_broadcast(lookup), match_key(hosts["listing_neighbourhood"]) == lookup["_name_key"], "left")
+        joined = hosts.join(lookup, match_key(hosts["listing_neighbourhood"]) == lookup["_name_key"], "left")
         weight = F.lit(1)
     labelled = joined.select(
         F.coalesce(F.col("lga_code"), F.lit(UNMAPPED)).alias("lga_code"),

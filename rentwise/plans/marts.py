@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.metrics import estimate_revenue, estimate_stays, month_label, round_div
-from rentwise.operators.joins import bounded_broadcast, match_key
+from rentwise.operators.joins import match_key
 
 LITERAL = "literal"
 CORRECTED = "corrected"
@@ -55,34 +55,52 @@ def _active() -> Column:
     return F.col("has_availability") == 1
 
 
-def kpi_aggregates(semantics: str) -> list[Column]:
-    """Aggregates behind the twelve KPI columns; helper columns start with ``_``."""
+def kpi_groups(enriched: DataFrame, keys: Sequence[str], semantics: str) -> DataFrame:
+    """Aggregates behind the twelve KPI columns per group; helper columns start with ``_``.
+
+    Rows are first summed per host and active price. The median then comes from
+    prices with their counts, and hosts are counted by one marked row each, so
+    neither a median buffer per host nor a copy of the rows per distinct count is made.
+    """
     active = _active()
     price = F.when(active, F.col("price"))
     rating = F.when(active, F.col("review_scores_rating"))
     revenue = F.when(active, estimate_revenue("availability_30", "price"))
     stays = estimate_stays("availability_30")
     if semantics == CORRECTED:
-        superhosts = F.count_distinct(F.when(F.col("host_is_superhost") == 1, F.col("host_id")))
         stays = F.when(active, stays)
-    else:
-        superhosts = F.max(F.when(F.col("host_is_superhost") == 1, F.lit(1)))
-    return [
+    per_price = enriched.groupBy(*keys, "host_id", price.alias("_price")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(active).alias("_active"),
-        F.min(price).alias("min_active_price"),
-        F.max(price).alias("max_active_price"),
-        F.percentile(price, F.lit(0.5)).alias("median_active_price"),
-        F.sum(price).alias("_price_sum"),
         F.count(price).alias("_price_n"),
-        F.count_distinct("host_id").alias("distinct_hosts"),
-        superhosts.alias("_superhosts"),
+        F.max(F.when(F.col("host_is_superhost") == 1, F.lit(1))).alias("_superhost"),
         F.sum(rating).alias("_rating_sum"),
         F.count(rating).alias("_rating_n"),
-        F.sum(stays).alias("total_stays"),
+        F.sum(stays).alias("_stays"),
         F.sum(revenue).alias("_revenue_sum"),
         F.count(revenue).alias("_revenue_n"),
-    ]
+    )
+    host = Window.partitionBy(*keys, "host_id")
+    marked = per_price.withColumns(
+        {"_counts": (F.row_number().over(host.orderBy("_price")) == 1) & F.col("host_id").isNotNull(), "_host_super": F.max("_superhost").over(host)}
+    )
+    superhosts = F.count_if(F.col("_counts") & (F.col("_host_super") == 1)) if semantics == CORRECTED else F.max("_superhost")
+    return marked.groupBy(*keys).agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum("_active").alias("_active"),
+        F.min("_price").alias("min_active_price"),
+        F.max("_price").alias("max_active_price"),
+        F.percentile("_price", F.lit(0.5), F.col("_price_n")).alias("median_active_price"),
+        F.sum((F.col("_price") * F.col("_price_n")).cast("decimal(38,2)")).alias("_price_sum"),
+        F.sum("_price_n").alias("_price_n"),
+        F.count_if("_counts").alias("distinct_hosts"),
+        superhosts.alias("_superhosts"),
+        F.sum("_rating_sum").alias("_rating_sum"),
+        F.sum("_rating_n").alias("_rating_n"),
+        F.sum("_stays").alias("total_stays"),
+        F.sum("_revenue_sum").alias("_revenue_sum"),
+        F.sum("_revenue_n").alias("_revenue_n"),
+    )
 
 
 def kpi_columns(grouped: DataFrame, semantics: str, window: Window) -> DataFrame:
@@ -113,7 +131,7 @@ def kpi_columns(grouped: DataFrame, semantics: str, window: Window) -> DataFrame
 def _monthly_kpis(enriched: DataFrame, keys: Sequence[str], semantics: str, change_partition: Sequence[str], literal_order: Sequence[Column]) -> DataFrame:
     _check(semantics)
     with_month = enriched.withColumn("_month", F.trunc("scraped_date", "month"))
-    grouped = with_month.groupBy(*keys, "_month").agg(*kpi_aggregates(semantics)).withColumn("month_year", month_label("_month"))
+    grouped = kpi_groups(with_month, [*keys, "_month"], semantics).withColumn("month_year", month_label("_month"))
     if semantics == LITERAL:
         window = Window.partitionBy(*change_partition).orderBy(*literal_order)
     else:
@@ -147,9 +165,7 @@ def mart_host_neighbourhood(enriched: DataFrame, silver_suburbs: DataFrame, sema
     """Monthly hosts and estimated revenue per host area.
 
     The host's area comes from its suburb through the suburb lookup; misses
-    form a NULL group and a suburb in two areas counts in both. The lookup is
-    a bounded reference table and is broadcast after a size check, so the
-    fact is never shuffled for this join.
+    form a NULL group and a suburb in two areas counts in both.
     """
     _check(semantics)
     suburbs = silver_suburbs.select(F.col("suburb_name"), F.col("lga_name").alias("host_neighbourhood_lga"))
@@ -162,7 +178,7 @@ def mart_host_neighbourhood(enriched: DataFrame, silver_suburbs: DataFrame, sema
         key = match_key("host_neighbourhood")
         revenue = F.when(_active(), estimate_revenue("availability_30", "price"))
     rows = enriched.select("host_id", "scraped_date", "availability_30", "price", "has_availability", key.alias("_suburb_key"))
-    joined = rows.join(bounded_broadcast(lookup), on="_suburb_key", how="left")
+    joined = rows.join(lookup, on="_suburb_key", how="left")
     grouped = joined.groupBy("host_neighbourhood_lga", month_label("scraped_date").alias("month_year")).agg(
         F.count_distinct("host_id").alias("distinct_hosts"),
         F.sum(revenue).alias("_revenue_sum"),

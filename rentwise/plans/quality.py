@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions.cleaning import is_price_parsable, nan_text_to_null, parse_dmy_date, trim_text, try_parse_iso_date
-from rentwise.operators.joins import bounded_broadcast
 from rentwise.sources.schemas import EXTRACT_COLUMNS
 from rentwise.sources.tables import load_month_of
 
@@ -146,9 +145,9 @@ def unmapped_areas_report(bronze: DataFrame, silver_codes: DataFrame, silver_sub
             F.count_distinct("listing_id").alias("listings"),
             F.count_distinct("host_id").alias("hosts"),
         )
-        exact = bounded_broadcast(lookup_names.select(F.col("_lookup").alias("name")).distinct())
+        exact = lookup_names.select(F.col("_lookup").alias("name")).distinct()
         unmatched = per_name.join(exact, "name", "left_anti")
-        lowered = bounded_broadcast(lookup_names.select(F.lower("_lookup").alias("_lower")).distinct().withColumn("_hit", F.lit(True)))
+        lowered = lookup_names.select(F.lower("_lookup").alias("_lower")).distinct().withColumn("_hit", F.lit(True))
         flagged = unmatched.join(lowered, F.lower(unmatched["name"]) == lowered["_lower"], "left")
         return flagged.select(
             F.lit(kind).alias("kind"),

@@ -481,7 +481,7 @@ medians AS (SELECT listing_neighbourhood, month_year, quantile_cont(CAST(price A
 SELECT DISTINCT r.listing_id, r.scraped_date, r.price, r.listing_neighbourhood, r.month_year, m.group_median,
        {rounded('r.price', 'CAST(m.group_median AS DECIMAL(38,3))', 3)} AS ratio
 FROM rows r JOIN medians m ON r.listing_neighbourhood IS NOT DISTINCT FROM m.listing_neighbourhood AND r.month_year = m.month_year
-WHERE r.price = 0 OR r.price > 5 * m.group_median"""
+WHERE r.price = 0 OR r.price > 5 * CAST(m.group_median AS DECIMAL(35,3))"""
 
 LANDING_FILE_QUALITY_REPORT_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM listing_scrapes GROUP BY ALL),
@@ -610,3 +610,21 @@ g AS (
     FROM enriched GROUP BY ALL
 )
 SELECT area, month, active_rows, booked_nights, {rounded('100 * booked_nights', '30 * active_rows')} AS occupancy_pct FROM g"""
+
+PRICE_BAND_MIX_BY_AREA_SQL = f"""WITH {STAR_CTES},
+g AS (
+    SELECT listing_neighbourhood AS area, strftime(scraped_date, '%Y-%m') AS month, count(*) AS active_rows, count(price) AS priced_rows,
+           count(*) FILTER (WHERE price < 100) AS a, count(*) FILTER (WHERE price >= 100 AND price < 250) AS b,
+           count(*) FILTER (WHERE price >= 250 AND price < 500) AS c, count(*) FILTER (WHERE price >= 500) AS d
+    FROM enriched WHERE {ACTIVE} GROUP BY ALL
+)
+SELECT area, month, active_rows, priced_rows, {rounded('100 * a', 'priced_rows')} AS pct_under_100, {rounded('100 * b', 'priced_rows')} AS pct_100_to_250,
+       {rounded('100 * c', 'priced_rows')} AS pct_250_to_500, {rounded('100 * d', 'priced_rows')} AS pct_500_and_over FROM g"""
+
+HOST_TENURE_REVENUE_SQL = f"""WITH {STAR_CTES},
+g AS (
+    SELECT CASE WHEN host_since <= scraped_date THEN CAST(date_sub('year', host_since, scraped_date) AS INTEGER) END AS tenure_years,
+           count(DISTINCT host_id) AS hosts, count(*) AS active_rows, sum({REVENUE}) AS revenue, count({REVENUE}) AS n
+    FROM enriched WHERE {ACTIVE} GROUP BY ALL
+)
+SELECT tenure_years, hosts, active_rows, {rounded('revenue', 'n', 2)} AS revenue_per_active_listing FROM g"""

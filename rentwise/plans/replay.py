@@ -15,6 +15,8 @@ Each history state goes to a new folder named for its month and the
 previous month's folder is the one read, so a state is never overwritten
 while it is read. A stopped replay resumes after the last completed month
 and reaches the same rows; re-running a month rewrites the same content.
+A month that arrives after later ones have been applied makes them be
+applied again, on top of it.
 
 Why only the touched months change: a new version always starts after
 every stored version date of its key, and every stored fact date of a key
@@ -27,6 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -90,10 +93,19 @@ def completed_months(spark: SparkSession, layout: ReplayLayout) -> list[str]:
     return calendar_order([r["month"] for r in done.select("month").distinct().collect()])
 
 
-def _record(spark: SparkSession, layout: ReplayLayout, month: str) -> None:
-    spark.createDataFrame([(month,)], "month string").coalesce(1).write.mode("overwrite").json(os.path.join(layout.progress, month))
+def _runs(spark: SparkSession, layout: ReplayLayout) -> dict[str, tuple[str, str]]:
+    """By completed month: the run that applied it, and the run that its starting state came from."""
+    if not path_exists(spark, layout.progress):
+        return {}
+    done = spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", "true").json(layout.progress)
+    return {r["month"]: (r["run"], r["after"]) for r in done.collect()}
+
+
+def _record(spark: SparkSession, layout: ReplayLayout, month: str, run: str, after: str) -> None:
+    spark.createDataFrame([(month, run, after)], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").json(os.path.join(layout.progress, month))
 
 
+PROGRESS_SCHEMA = "month string, run string, after string"
 HISTORY_SCHEMAS = {
     "host": "host_id bigint, host_name string, host_since date, host_is_superhost string, "
     "host_neighbourhood string, valid_from date, valid_to date",
@@ -137,9 +149,7 @@ def refresh_mart_months(spark: SparkSession, layout: ReplayLayout, month_fact: D
     all_fact = star.fact_listings(silver.silver_listings(bronze.bronze_listings(raw)))
     rows = all_fact.where(F.trunc("scraped_date", "month").isin(touched))
     enriched = _enrich(rows, hosts, listings)
-    state = enriched.groupBy("listing_neighbourhood", F.trunc("scraped_date", "month").alias("_month")).agg(
-        *marts.kpi_aggregates(marts.CORRECTED)
-    )
+    state = marts.kpi_groups(enriched.withColumn("_month", F.trunc("scraped_date", "month")), ["listing_neighbourhood", "_month"], marts.CORRECTED)
     (
         state.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -164,7 +174,10 @@ def replay_months(
     entities: Sequence[str] = ("host", "listing"),
     with_marts: bool = True,
 ) -> ReplayLayout:
-    """Apply monthly extracts in calendar order, resuming after the last completed month.
+    """Apply monthly extracts in calendar order, resuming after the last month that is still valid.
+
+    A completed month stays valid while the month before it is the one it was
+    built on. When an earlier month is added, every later one is applied again.
 
     ``extract_for(month)`` returns the landed extract rows of one load month
     (the 22 extract columns). ``through`` stops after that month.
@@ -173,11 +186,12 @@ def replay_months(
     ordered = calendar_order(months)
     if through is not None:
         ordered = [m for m in ordered if (int(m[3:]), int(m[:2])) <= (int(through[3:]), int(through[:2]))]
-    done = set(completed_months(spark, layout))
-    before = None
+    runs = _runs(spark, layout)
+    before, last_run = None, ""
     for month in ordered:
-        if month in done:
-            before = month
+        run, after = runs.get(month, (None, None))
+        if run is not None and after == last_run:
+            before, last_run = month, run
             continue
         extract = extract_for(month).select(*EXTRACT_COLUMNS)
         write_listing_month(clean_extract(extract, month), layout.raw_listings)
@@ -187,9 +201,10 @@ def replay_months(
         if with_marts:
             month_fact = star.fact_listings(silver.silver_listings(month_bronze))
             refresh_mart_months(spark, layout, month_fact, states["host"], states["listing"])
-        _record(spark, layout, month)
+        run = uuid.uuid4().hex
+        _record(spark, layout, month, run, after=last_run)
         LOG.info("replay: month %s completed", month)
-        before = month
+        before, last_run = month, run
     return layout
 
 

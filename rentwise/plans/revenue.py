@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from rentwise.functions.metrics import estimate_revenue, month_key, month_label, round_div
-from rentwise.operators.joins import bounded_broadcast, match_key
+from rentwise.operators.joins import match_key
 from rentwise.operators.ranking import top_k_with_ties
 from rentwise.operators.stats import least_squares
 from rentwise.plans.activity import month_index
@@ -169,9 +169,9 @@ def price_outliers_by_area_month(enriched: DataFrame, factor: int = 5) -> DataFr
         medians,
         rows["listing_neighbourhood"].eqNullSafe(medians["_area"]) & (rows["month_year"] == medians["_month"]),
     )
-    flagged = joined.where((F.col("price") == 0) | (F.col("price") > F.lit(factor) * F.col("group_median")))
-    # An interpolated median of two-place prices has at most three places.
-    median_exact = F.col("group_median").cast("decimal(38,3)")
+    # An interpolated median of two-place prices has at most three places, so the comparison is exact.
+    median_exact = F.col("group_median").cast("decimal(35,3)")
+    flagged = joined.where((F.col("price") == 0) | (F.col("price") > F.lit(factor) * median_exact))
     return flagged.select(
         "listing_id",
         "scraped_date",
@@ -187,7 +187,7 @@ def host_listing_area_crossmap(enriched: DataFrame, silver_suburbs: DataFrame) -
     """Hosts and listings per pair of host home area and listing area."""
     lookup = silver_suburbs.select(match_key("suburb_name").alias("_suburb_key"), F.col("lga_name").alias("host_area")).distinct()
     rows = enriched.select("host_id", "listing_id", "listing_neighbourhood", match_key("host_neighbourhood").alias("_suburb_key"))
-    joined = rows.join(bounded_broadcast(lookup), "_suburb_key", "left")
+    joined = rows.join(lookup, "_suburb_key", "left")
     counts = joined.groupBy("host_area", F.col("listing_neighbourhood").alias("listing_area")).agg(
         F.count_distinct("host_id").alias("hosts"),
         F.count_distinct("listing_id").alias("listings"),
@@ -244,14 +244,14 @@ PROFILE_SHARES = [
 def area_demographic_profile(census: DataFrame, silver_codes: DataFrame) -> DataFrame:
     """Population shares by sex, age, schooling, birthplace and language for every census area."""
     names = silver_codes.select(F.col("lga_code").alias("_code"), "lga_name").distinct()
-    joined = census.join(bounded_broadcast(names), census["lga_code_2016"] == names["_code"], "left")
+    joined = census.join(names, census["lga_code_2016"] == names["_code"], "left")
     total = F.col("total_persons_total")
     shares = []
     for name, parts in PROFILE_SHARES:
         part = F.col(parts[0])
         for extra in parts[1:]:
             part = part + F.col(extra)
-        shares.append(F.when(total != 0, round_div(F.lit(100) * part, total)).alias(name))
+        shares.append(F.when(total != 0, round_div(F.lit(100).cast("bigint") * part, total)).alias(name))
     return joined.select("lga_code_2016", "lga_name", total.alias("total_population"), *shares)
 
 
@@ -290,3 +290,35 @@ def occupancy_by_area_month(enriched: DataFrame) -> DataFrame:
         "booked_nights",
         round_div("100 * booked_nights", "30 * active_rows").alias("occupancy_pct"),
     )
+
+
+# Price bands: share column, least price, first price beyond the band.
+PRICE_BANDS = [("pct_under_100", None, 100), ("pct_100_to_250", 100, 250), ("pct_250_to_500", 250, 500), ("pct_500_and_over", 500, None)]
+
+
+def price_band_mix_by_area(fact_with_area: DataFrame) -> DataFrame:
+    """Share of priced active rows in each nightly price band, per area and month."""
+    price = F.col("price")
+
+    def inside(low: int | None, high: int | None) -> Column:
+        return price.isNotNull() & (F.lit(True) if low is None else price >= low) & (F.lit(True) if high is None else price < high)
+
+    counts = fact_with_area.where(_active()).groupBy(F.col("listing_neighbourhood").alias("area"), month_key("scraped_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("active_rows"), F.count("price").alias("priced_rows"), *[F.count_if(inside(low, high)).alias(f"_{name}") for name, low, high in PRICE_BANDS]
+    )
+    return counts.select("area", "month", "active_rows", "priced_rows", *[round_div(f"100 * _{name}", "priced_rows").alias(name) for name, _, _ in PRICE_BANDS])
+
+
+def host_tenure_revenue(fact_with_host: DataFrame) -> DataFrame:
+    """Hosts, active rows and revenue per active row by completed years since the host joined."""
+    before_anniversary = F.date_format("scraped_date", "MMdd") < F.date_format("host_since", "MMdd")
+    years = F.year("scraped_date") - F.year("host_since") - before_anniversary.cast("int")
+    revenue = counted_revenue()
+    # A host has few tenures, so the first step leaves little to count distinct hosts in.
+    per_host = fact_with_host.where(_active()).groupBy(F.when(F.col("host_since") <= F.col("scraped_date"), years).alias("tenure_years"), "host_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(revenue).alias("_revenue"), F.count(revenue).alias("_revenue_n")
+    )
+    totals = per_host.groupBy("tenure_years").agg(
+        F.count("host_id").alias("hosts"), F.sum("n").alias("active_rows"), F.sum("_revenue").alias("_revenue"), F.sum("_revenue_n").alias("_revenue_n")
+    )
+    return totals.select("tenure_years", "hosts", "active_rows", round_div(F.col("_revenue"), F.col("_revenue_n"), num_scale=2).alias("revenue_per_active_listing"))

@@ -76,17 +76,16 @@ def dim_lga_code(silver_codes: DataFrame) -> DataFrame:
 def dim_lga_suburb(silver_suburbs: DataFrame, silver_codes: DataFrame) -> DataFrame:
     """Suburbs with the code of their area, matched exactly on area name.
 
-    The code lookup is a fixed-size reference table (one row per area), so it
-    is broadcast; suburbs whose area name has no exact match drop out.
+    Suburbs whose area name has no exact match drop out.
     """
-    return silver_suburbs.join(F.broadcast(silver_codes), on="lga_name", how="inner").select(
+    return silver_suburbs.join(silver_codes, on="lga_name", how="inner").select(
         "suburb_id", "lga_code", "lga_name", "suburb_name"
     )
 
 
 def dim_census(silver_persons: DataFrame, silver_medians: DataFrame) -> DataFrame:
     """Census person counts with the medians of the same area (left join, key once)."""
-    return silver_persons.join(F.broadcast(silver_medians), on="lga_code_2016", how="left")
+    return silver_persons.join(silver_medians, on="lga_code_2016", how="left")
 
 
 ENRICHED_COLUMNS = [

@@ -114,3 +114,9 @@ def test_round_div_sql_text_matches_columns(spark):
     by_columns = df.select(round_div(F.col("n"), F.col("d"), num_scale=3).alias("r")).collect()
     by_text = df.select(round_div("n", "d", num_scale=3).alias("r")).collect()
     assert by_columns == by_text
+
+
+def test_price_rounds_once_and_holds_its_range(spark):
+    texts = ["1.00499999999999", "85\n", "1" * 29, "-0.005", "12.345"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(C.parse_price("t").alias("p")).collect()
+    assert [None if r.p is None else str(r.p) for r in rows] == ["1.00", None, "1" * 29 + ".00", "-0.01", "12.35"]

@@ -49,3 +49,16 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_top_hosts_limits_before_the_shuffle(spark, small_dir):
     text = plan_text(jobs.top_hosts_by_revenue(spark, small_dir))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("name", ["host_portfolio", "area_monthly_revenue_trend", "occupancy_by_area_month", "price_band_mix_by_area", "age_revenue_correlation", "best_listing_types_corrected"])
+def test_reports_without_host_attributes_join_no_hosts(spark, small_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, small_dir))
+    assert not [line for line in text.splitlines() if "Join" in line and "host_id" in line]
+
+
+@pytest.mark.parametrize("name", ["mart_listing_neighbourhood_corrected", "mart_property_type"])
+def test_marts_copy_no_rows_and_keep_no_median_per_host(spark, small_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, small_dir))
+    assert "Expand" not in text
+    assert not [line for line in text.splitlines() if "percentile" in line and "keys=" in line and "host_id" in line.split("functions=")[0]]

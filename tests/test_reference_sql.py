@@ -54,6 +54,8 @@ CHECKED = [
     "listing_state_as_of",
     "unmapped_areas_report",
     "occupancy_by_area_month",
+    "price_band_mix_by_area",
+    "host_tenure_revenue",
     "revenue_extremes_demographics_corrected",
     "age_revenue_correlation",
     "age_revenue_correlation_corrected",

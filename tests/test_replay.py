@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import write_fixture
+from rentwise import jobs
 from rentwise.plans import bronze, marts, replay, silver, star
 from rentwise.sources.tables import raw_listings_from_landed
 
@@ -64,3 +66,23 @@ def test_late_rows_do_not_open_versions(spark, scratch):
     layout = replay.replay_months(spark, lambda m: landed.where(F.col("source_file") == f"{m}.csv"), ["11_2020", "12_2020", "01_2021"], os.path.join(scratch, "w"))
     hosts = spark.read.parquet(layout.history("host", "01_2021")).where("host_id = 3").collect()
     assert sorted(str(r["valid_from"]) for r in hosts) == ["2020-11-10", "2020-12-10"]
+
+
+def test_month_that_lands_late_is_applied_before_later_ones(spark, scratch):
+    """December arrives after January has been applied: the result is that of one straight pass."""
+    landed, months, extract_for = _setup(spark, scratch)
+    straight = replay.replay_months(spark, extract_for, months, os.path.join(scratch, "a"))
+    late = os.path.join(scratch, "b")
+    replay.replay_months(spark, extract_for, ["11_2020", "01_2021"], late)
+    resumed = replay.replay_months(spark, extract_for, months, late)
+    assert rows(replay.final_histories(spark, straight, "01_2021")) == rows(replay.final_histories(spark, resumed, "01_2021"))
+    assert rows(replay.mart_from_state(spark, straight)) == rows(replay.mart_from_state(spark, resumed))
+
+
+def test_unknown_file_names_raise(spark, scratch):
+    folder = write_fixture(spark, os.path.join(scratch, "data"))
+    landed = spark.read.parquet(os.path.join(folder, "listing_scrapes.parquet"))
+    odd = os.path.join(scratch, "odd")
+    landed.withColumn("source_file", F.lit("extract.txt")).write.parquet(os.path.join(odd, "listing_scrapes.parquet"))
+    with pytest.raises(ValueError, match="extract.txt"):
+        jobs.replay_months_backfill(spark, odd)

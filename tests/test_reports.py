@@ -16,7 +16,7 @@ import pandas as pd
 import pytest
 
 from rentwise import jobs
-from rentwise.plans import quality
+from rentwise.plans import quality, revenue
 from rentwise.sources.schemas import EXTRACT_COLUMNS
 
 
@@ -204,3 +204,10 @@ def test_quarantine_reasons(spark):
     df = spark.createDataFrame(rows, schema)
     got = [r["reason"] for r in df.select(quality.quarantine_reason(df).alias("reason")).collect()]
     assert got == [reason for _, reason in cases]
+
+
+def test_price_of_exactly_five_medians_is_no_outlier(spark):
+    """Prices 10.02 twice and 50.10, five times the median; 50.11 is above."""
+    rows = [(i, dt.date(2020, 5, 1), Decimal(p), "Alder", 1) for i, p in enumerate(["10.02", "10.02", "10.02", "50.10", "50.11"])]
+    facts = spark.createDataFrame(rows, "listing_id long, scraped_date date, price decimal(32,2), listing_neighbourhood string, has_availability int")
+    assert [r.listing_id for r in revenue.price_outliers_by_area_month(facts).collect()] == [4]
