@@ -40,7 +40,7 @@ SHORT = 12
 #: Sets compared with one first set, and sets of a block that a list is compared with, in a single task.
 SHARE, BLOCK = 500, 1000
 
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 100_000
 _MIX = np.random.default_rng(7).integers(1 << 62, size=SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _MIX[:SHINGLE_WORDS]
 
