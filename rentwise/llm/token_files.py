@@ -17,8 +17,9 @@ import os
 import re
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,10 @@ END_ID = 2
 #: A frame is closed when it holds so many bytes of ids.
 FRAME_BYTES = 1 << 18
 #: Ids are kept for so many words met before, of so many characters at most.
-KNOWN_WORDS, KNOWN_CHARS = 400_000, 64
+KNOWN_WORDS, KNOWN_CHARS = 1_000_000, 64
+
+# Letters whose small form is one letter, too, then marks that can't change them.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 # Numbers of the public seekable format: skippable frame, seek table, descriptor with checksums.
 _SKIPPABLE, _SEEKABLE, _CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
@@ -49,21 +53,28 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY_FILE) -> s
 
 
 class WordEncoder(dict):
-    """Bytes of ids by word. No token runs across white space, so a text's ids are those of its words."""
+    """Bytes of ids by word. No token runs across white space, so a text's ids are those of its words.
+
+    Most words are letters, perhaps with punctuation behind them. The tokenizer
+    takes these two apart and ignores case, so both parts are kept by
+    themselves, and all new runs of letters are encoded in one call.
+    """
 
     def __init__(self, vocabulary: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.parts: dict[str, bytes] = {"": b""}
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode(self, text: str) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
-        new = {word for word in words if word not in self}
+        new = set(filterfalse(self.__contains__, words))
         if new:
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False), strict=True):
-                self[word] = np.array(found.ids, dtype="<u4").tobytes()
-        ids = b"".join([self[word] for word in words])
+            self.learn(new)
+        ids = b"".join(map(self.__getitem__, words))
         if new and max(map(len, new)) > KNOWN_CHARS:
             for word in new:
                 if len(word) > KNOWN_CHARS:
@@ -72,6 +83,30 @@ class WordEncoder(dict):
             self.clear()
         return ids
 
+    def learn(self, words: set[str]) -> None:
+        """Adds the ids of new words."""
+        if len(self.parts) > KNOWN_WORDS:
+            self.parts = {"": b""}
+        parts = self.parts
+        found = [_PLAIN_WORD.fullmatch(word) if len(word) <= KNOWN_CHARS else None for word in words]
+        plain = [(word, match[1].lower(), match[2]) for word, match in zip(words, found, strict=True) if match]
+        runs = list({letters for _, letters, _ in plain if letters not in parts})
+        if runs:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, dtype="<u4")
+            data, at = ids.tobytes(), 0
+            for run, end in zip(runs, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), strict=True):
+                parts[run], at = data[at:end], end
+        self.look_up(parts, {marks for _, _, marks in plain if marks not in parts})
+        self.look_up(self, [word for word, match in zip(words, found, strict=True) if not match])
+        for word, letters, marks in plain:
+            self[word] = parts[letters] + parts[marks] if marks else parts[letters]
+
+    def look_up(self, known: dict[str, bytes], words: Iterable[str]) -> None:
+        """Adds the tokenizer's ids of each word to ``known``."""
+        words = list(words)
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False) if words else [], strict=True):
+            known[word] = np.array(found.ids, dtype="<u4").tobytes()
+
 
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: str) -> WordEncoder:

@@ -14,7 +14,7 @@ from rentwise.llm import byte_bpe, token_files
 
 def texts():
     rng = random.Random(1)
-    pieces = ["a", "B", "é", "ß", "日本", "😀", " ", "  ", "\n", "\t", "12", "'s", "'ll", ".", "!!", " ", " ", "\x1c", "\x85", "<|endoftext|>"]
+    pieces = ["a", "B", "é", "ß", "日本", "😀", " ", "  ", "\n", "\t", "12", "'s", "'ll", ".", "!!", " ", " ", "\x1c", "\x85", "\u0301", "İ", "Σ", "'", "É,", "<|endoftext|>"]
     return [None, "", " ", "x" * 300, " " * 300] + ["".join(rng.choice(pieces) for _ in range(rng.randrange(200))) for _ in range(300)]
 
 
