@@ -25,8 +25,12 @@ PATTERNS = {
     "phone": r"\+[0-9](?:[\x20().-]*+[0-9])++",
 }
 CONTEXT = "context"
-#: Words with a digit or an at sign.
-IDENTIFIER_LIKE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: Part of a number written in groups. Ten digits or more stand for themselves; words, addresses and decimals aren't parts.
+_GROUP = r"(?![0-9]{10})[0-9][0-9()-]*+(?![\p{L}@]|\.[0-9])"
+#: Words with a digit or an at sign; a phone number, or any number written in groups, is one with its spaces.
+IDENTIFIER_LIKE = rf"(?<!\S)[^\s0-9@]*+(?:(?<=\+)[0-9](?:[\x20().-]*+[0-9])++|{_GROUP}(?:\x20[\x20()-]*+{_GROUP})++|[0-9@])\S*+"
+#: Start of a grouped number's shape that is a country code; people leave it out.
+COUNTRY_CODE = r"^\+9[\x20.-]*+(?=[(9])"
 #: Known identifiers that a context needs, and the least share of them among its tokens.
 LEAST_SUPPORT, LEAST_TRUST = 5, 0.9
 ROUNDS = 3
@@ -73,7 +77,7 @@ def _tokens(text: Column, known: Column) -> Column:
 
     def describe(m: Column) -> Column:
         word = F.lower(F.regexp_extract(m["before"], r"(\S+)\s*$", 1))
-        shape = F.regexp_replace(F.regexp_replace(m["found"], r"\p{L}+", "a"), "[0-9]+", "9")
+        shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(m["found"], r"\p{L}+", "a"), "[0-9]+", "9"), COUNTRY_CODE, "")
         return F.struct(
             m["start"].alias("start"),
             m["end"].alias("end"),

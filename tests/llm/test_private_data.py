@@ -61,5 +61,17 @@ def test_contexts_give_unknown_forms(spark):
     assert spans[-1] == [] and all(s == [("card", 11, 27)] for s in spans[: len(known)])
 
 
+def test_contexts_give_unknown_forms_in_groups(spark):
+    """A number written in groups is one identifier, with the word before all of them as its context."""
+    cards = [f"4111 1111 111{i // 10000} {i % 10000:04}" for i in range(200)]
+    known = [f"my account {card} is here" for card in cards if luhn(card.replace(" ", ""))]
+    known += [f"my phone +1 (487) 555-{i} is here" for i in range(7200, 7220)]
+    odd = next(card for card in cards if not luhn(card.replace(" ", "")))
+    texts = [*known, f"my account {odd} is here", "my phone (487) 555-7209 is here", f"only {odd} things", "my phone 10 of 12"]
+    spans = found(spark, texts)
+    assert spans[-4:] == [[(private_data.CONTEXT, 11, 30)], [(private_data.CONTEXT, 9, 23)], [], []]
+    assert all(len(s) == 1 and s[0][0] != private_data.CONTEXT for s in spans[: len(known)])
+
+
 def test_empty_table(spark):
     assert private_data.find_private_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
