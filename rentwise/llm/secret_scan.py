@@ -69,14 +69,14 @@ def labelled_samples(documents: DataFrame) -> tuple[list[str], list[str]]:
 
     The random ones are hashes of document ids, written with three alphabets.
     The ordinary ones are long words of a bounded sample of documents, without
-    what the patterns find.
+    what the patterns find; if there are too many, a hash chooses among them.
     """
     # Only ids are sorted, so that no task gets the texts of many others.
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).distinct()
     sample = documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
     plain = F.regexp_replace("text", f"(?i){ASSIGNED}|AKIA[A-Z0-9]+|[0-9a-fA-F]{{16,}}", " ")
     words = sample.select(F.explode(F.regexp_extract_all(plain, F.lit(f"[{TOKEN_CHARS}]*[A-Za-z][{TOKEN_CHARS}]{{5,}}"), F.lit(0))).alias("word"))
-    ordinary = [row.word for row in words.distinct().orderBy("word").limit(SAMPLE_STRINGS).collect()]
+    ordinary = [row.word for row in words.distinct().orderBy(F.xxhash64("word"), "word").limit(SAMPLE_STRINGS).collect()]
     digest = F.sha2(F.col("id").cast("string"), 256)
     random = documents.sparkSession.range(SAMPLE_STRINGS // 4).select(digest.alias("hex"), F.base64(F.unhex(digest)).alias("wide"))
     return [text for row in random.collect() for text in (row.hex, row.wide.rstrip("="))], ordinary

@@ -34,6 +34,13 @@ def test_models_find_random_strings(spark, small_dir):
     assert {r.doc_id: [s.kind for s in r.secrets] for r in found} == {1: ["random"], 2: [], 3: [], 4: []}
 
 
+def test_ordinary_words_come_from_the_whole_alphabet(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "SAMPLE_STRINGS", 100)
+    documents = spark.createDataFrame([(i, f"{letter}ordinary_{i}") for i in range(100) for letter in "amz"], "doc_id long, text string")
+    ordinary = secret_scan.labelled_samples(documents)[1]
+    assert len(ordinary) == 100 and {word[0] for word in ordinary} == set("amz")
+
+
 def test_held_out_languages(spark, data_root):
     documents = read_table(spark, os.path.join(data_root, "sf0.01"), "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
