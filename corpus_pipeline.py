@@ -16,8 +16,10 @@ from rentwise.llm.frames import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go. The model learns from the labels in ``lang``."""
+    """Documents whose language can be told; those without a letter go. The model learns from the labels in ``lang``; without any, all texts with a letter stay."""
     model = language.train(docs)
+    if not model.members:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return language.predict(docs, model).filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 

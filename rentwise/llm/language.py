@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from rentwise.llm.frames import with_text_columns
 
-#: Answer for a text without letters.
+#: Answer for a text without letters, and for every text if no language could be learned.
 UNDETERMINED = "und"
 #: Families of common languages; a language that isn't listed is a family of its own.
 FAMILIES = {
@@ -71,7 +71,7 @@ def _machine(rows: np.ndarray, positive: np.ndarray, steps: int = 150, penalty:
 
 
 class LanguageModel:
-    """Machines for families and for pairs of languages, trained from labelled vectors."""
+    """Machines for families and for pairs of languages, trained from labelled vectors; without any, it knows no language."""
 
     def __init__(self, rows: np.ndarray, languages: Sequence[str]):
         known, labels = sorted(set(languages)), np.array(languages)
@@ -87,7 +87,7 @@ class LanguageModel:
 
     def predict(self, vector: np.ndarray | None) -> tuple[str, float]:
         """The language and a score from 0 to 1."""
-        if vector is None:
+        if vector is None or not self.members:
             return UNDETERMINED, 0.0
         margin = lambda weights: float(vector @ weights[:-1] + weights[-1])
         score, family = 1.0, next(iter(self.members))
@@ -115,7 +115,8 @@ def train(documents: DataFrame, usable: Column | None = None, sample: int = SAMP
 
     ``usable`` says which rows may be learned from. ``sample`` bounds the texts
     of each language; their vectors, of a fixed length, are what reaches the
-    driver. Texts without letters teach nothing. An error if no text is left.
+    driver. Texts without letters teach nothing. If no text is left, the model
+    knows no language.
     """
     labelled = documents.filter(F.col("lang").isNotNull() & (F.lit(True) if usable is None else usable))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -127,17 +128,17 @@ def train(documents: DataFrame, usable: Column | None = None, sample: int = SAMP
         return [pa.array([None if v is None else v.tobytes() for v in vectors], type=pa.binary())]
 
     rows = with_text_columns(texts, "text", make, [T.StructField("vector", T.BinaryType())]).select("lang", "vector").filter("vector is not null").collect()
-    if not rows:
-        raise ValueError("no labelled text to learn languages from")
     rows.sort()
-    return LanguageModel(np.stack([np.frombuffer(row.vector, dtype=np.float32) for row in rows]), [row.lang for row in rows])
+    vectors = np.frombuffer(b"".join(row.vector for row in rows), dtype=np.float32).reshape(-1, FEATURES)
+    return LanguageModel(vectors, [row.lang for row in rows])
 
 
 def predict(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """The documents with ``lang_pred`` and ``score``, judged by the whole text alone.
 
-    A null text, or one without a letter, gets ``und`` and score 0. Columns
-    already named so are replaced; every row stays.
+    A null text, or one without a letter, gets ``und`` and score 0, and so does
+    every text if the model knows no language. Columns already named so are
+    replaced; every row stays.
     """
 
     def make(column: pa.Array) -> list[pa.Array]:

@@ -22,3 +22,12 @@ def test_each_stage_does_its_part(spark, scratch):
     codec = byte_bpe.TreeCodec(byte_bpe.read_ranks())
     assert codec.decode(got[1].token_ids).decode() == english(1)
     assert secret.split()[-1] not in codec.decode(got[5].token_ids).decode()
+
+
+def test_tables_without_labels(spark, scratch):
+    """Without labels every text with a letter stays; an empty table gives an empty result."""
+    spark.createDataFrame([(1, "what is asked here")], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    documents = spark.createDataFrame([(1, "some words", None, "src", 10), (2, "12", None, "src", 2)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, documents, scratch).collect()] == [1]
+    documents.limit(0).write.parquet(os.path.join(scratch, "documents.parquet"))
+    assert corpus_pipeline.run(spark, scratch).count() == 0

@@ -51,6 +51,13 @@ def test_held_out_languages(spark, data_root):
     assert {r.lang_pred for r in language.predict(odd, language.train(documents)).collect()} == {language.UNDETERMINED}
 
 
+def test_no_language_to_learn(spark):
+    documents = spark.createDataFrame([(1, "some words", None), (2, "12", "en")], "doc_id long, text string, lang string")
+    for labelled in (documents, documents.limit(0)):
+        judged = language.predict(documents, language.train(labelled)).collect()
+        assert [(r.lang_pred, r.score) for r in judged] == [(language.UNDETERMINED, 0.0)] * 2
+
+
 def test_chat_reads_back(spark):
     rows = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok \\l \\"), (1, 1, "assistant", "a\n\\\\<b"), (1, 2, "assistant", None), (2, 0, None, "x"), (2, None, "assi\nstant", "y")]
     messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").select("*", chat.text_part(F.col("text")).alias("content"))
