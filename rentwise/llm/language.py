@@ -31,7 +31,7 @@ FAMILIES = {
 }
 #: Length of the vector.
 FEATURES = 4096
-#: The machines are trained on so many texts of each language at most, chosen by a hash of their ids.
+#: The machines are trained on so many texts of each language at most, chosen by a hash of their rows.
 SAMPLE_PER_LANGUAGE = 500
 
 
@@ -114,20 +114,24 @@ def train(documents: DataFrame, usable: Column | None = None, sample: int = SAMP
     """A model from the texts and non-null ``lang`` labels of ``documents`` (doc_id, text, lang).
 
     ``usable`` says which rows may be learned from. ``sample`` bounds the texts
-    of each language; their vectors, of a fixed length, are what reaches the
-    driver. Texts without letters teach nothing. If no text is left, the model
+    of each language, copies of a row counted once; their vectors, of a fixed
+    length, are what reaches the driver. Texts without letters teach nothing. If no text is left, the model
     knows no language.
     """
     labelled = documents.filter(F.col("lang").isNotNull() & (F.lit(True) if usable is None else usable))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= sample).select("doc_id").distinct()
-    texts = labelled.join(chosen, "doc_id", "left_semi").select("lang", "text")
+    # Ids can be null or repeated, so a row goes by a hash of all that it holds.
+    labelled = labelled.select("lang", "text", F.xxhash64("doc_id", "lang", "text").alias("row"))
+    order = Window.partitionBy("lang").orderBy("row")
+    chosen = labelled.select("lang", "row").distinct().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= sample).select("row")
+    texts = labelled.join(F.broadcast(chosen), "row", "left_semi")
 
     def make(column: pa.Array) -> list[pa.Array]:
         vectors = [featurize(text or "") for text in column.to_pylist()]
         return [pa.array([None if v is None else v.tobytes() for v in vectors], type=pa.binary())]
 
-    rows = with_text_columns(texts, "text", make, [T.StructField("vector", T.BinaryType())]).select("lang", "vector").filter("vector is not null").collect()
+    vectors = with_text_columns(texts, "text", make, [T.StructField("vector", T.BinaryType())]).filter("vector is not null")
+    # Copies of a chosen row came back with it.
+    rows = vectors.select("row", "lang", "vector").dropDuplicates(["row"]).select("lang", "vector").collect()
     rows.sort()
     vectors = np.frombuffer(b"".join(row.vector for row in rows), dtype=np.float32).reshape(-1, FEATURES)
     return LanguageModel(vectors, [row.lang for row in rows])

@@ -58,6 +58,13 @@ def test_no_language_to_learn(spark):
         assert [(r.lang_pred, r.score) for r in judged] == [(language.UNDETERMINED, 0.0)] * 2
 
 
+def test_sample_bounds_texts_whatever_their_ids(spark, monkeypatch):
+    monkeypatch.setattr(language, "LanguageModel", lambda vectors, languages: (len(vectors), sorted(languages)))
+    rows = [(1, "word " * i, "en") for i in range(1, 40)] + [(2, "same", "fr")] * 40 + [(None, text, "de") for text in ("ein", "zwei", "drei")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.train(documents, sample=5) == (9, ["de"] * 3 + ["en"] * 5 + ["fr"])
+
+
 def test_chat_reads_back(spark):
     rows = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok \\l \\"), (1, 1, "assistant", "a\n\\\\<b"), (1, 2, "assistant", None), (2, 0, None, "x"), (2, None, "assi\nstant", "y")]
     messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").select("*", chat.text_part(F.col("text")).alias("content"))
