@@ -6,6 +6,7 @@ operators; what is returned per document are counts and digests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pyarrow as pa
@@ -13,8 +14,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentwise.llm import byte_bpe, decontaminate, language, long_repeats, near_copies, neighbours, private_data, secret_scan, token_files
+from rentwise.llm import (
+    byte_bpe,
+    clusters,
+    decontaminate,
+    exact_search,
+    hard_negatives,
+    language,
+    long_repeats,
+    near_copies,
+    neighbours,
+    private_data,
+    secret_scan,
+    token_files,
+)
 from rentwise.llm.frames import read_table, with_text_columns
+from rentwise.llm.whole_vectors import whole_vectors
 from rentwise.session import new_run_dir
 
 
@@ -97,3 +112,30 @@ def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts of the known forms, their digest and all spans."""
     return span_digest(private_data.find_private_data(read_table(spark, data_dir, "documents")), "private", list(private_data.PATTERNS))
+
+
+def find_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector by id and each of its 5 positives, the 3 hardest vectors of other labels.
+
+    Labels of ids divisible by 7 move on by one.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = whole_vectors(read_table(spark, data_dir, "embeddings").withColumn("label", label), 256, "label")
+    return hard_negatives.mine_negatives(vectors, "vec_id % 50 = 0")
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector of 64 components, with squared distances summed by cluster and over all."""
+    vectors = whole_vectors(read_table(spark, data_dir, "embeddings"), 64).filter(F.size("vector") == 64)
+    assigned, centroids = clusters.cluster_vectors(vectors)
+    # One row for each centroid.
+    sums = {row.cluster: row.total for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    rows = [(k, sums.get(k, 0), sum(sums.values()), digest) for k, digest in enumerate(digests)]
+    about = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def search_exactly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest-scoring other vectors of every twentieth one by id."""
+    return exact_search.top_scores(whole_vectors(read_table(spark, data_dir, "embeddings"), 64), "vec_id % 20 = 0")
