@@ -100,9 +100,7 @@ def mine_negatives(vectors: DataFrame, is_anchor: str, positives: int = 5, negat
                             found.append((anchor_id, positive["positive_id"], int(ids[i]), score, int(scores[i])))
         return _table(found, ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"])
 
-    everywhere = F.lit(0).alias("everywhere")
-    asked = anchors.join(pairs, "vec_id").select("*", everywhere)
-    below = meet(asked, rows.select("*", everywhere), "everywhere").applyInArrow(
+    below = meet(anchors.join(pairs, "vec_id"), rows).applyInArrow(
         find_negatives, "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long"
     )
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")

@@ -6,9 +6,11 @@ which products are added, so a result is the same however the work is divided.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -40,29 +42,32 @@ def one_per_id(vectors: DataFrame) -> DataFrame:
     return rows.select("vec_id", *[F.col(f"row.{c}").alias(c) for c in [*others, "vector"]])
 
 
-def meet(asked: DataFrame, held: DataFrame, key: str) -> PandasCogroupedOps:
+def meet(asked: DataFrame, held: DataFrame, key: str | None = None) -> PandasCogroupedOps:
     """Both frames, grouped so that each query meets each vector of its ``key`` in exactly one group.
 
-    A key with many vectors or queries is dealt over several groups by vec_id. So no
-    group grows with the tables, and a key that most rows share is no burden.
+    Without a key it meets all of them. A key with many vectors or queries is dealt over
+    several groups by vec_id. So no group grows with the tables, and a key that most
+    rows share is no burden.
     """
     # Queries are often rows of the other frame; new columns tell the two apart.
     asked = asked.toDF(*asked.columns)
 
-    def counted(rows: DataFrame, most: int, name: str) -> DataFrame:
+    def groups(rows: DataFrame, most: int, name: str) -> DataFrame:
         return rows.groupBy(key).agg(F.ceil(F.count("*") / most).cast("int").alias(name))
 
-    grid = counted(held, HELD, "parts").join(counted(asked, ASKED, "blocks"), key)
+    if key is None:
+        parts, blocks = max(1, math.ceil(held.count() / HELD)), max(1, math.ceil(asked.count() / ASKED))
+        gridded = lambda rows: rows.select("*", F.lit(parts).alias("parts"), F.lit(blocks).alias("blocks"))
+    else:
+        grid = groups(held, HELD, "parts").join(groups(asked, ASKED, "blocks"), key)
+        gridded = lambda rows: rows.join(grid, key)
 
-    def dealt(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
-        place = F.pmod(F.xxhash64("vec_id"), F.col(own_count)).cast("int").alias(own)
-        copies = F.explode(F.sequence(F.lit(0), F.col(other_count) - 1)).alias(other)
-        return rows.join(grid, key).select(*rows.columns, place, copies)
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        place = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")).cast("int").alias(own)
+        copies = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        return gridded(rows).select(*rows.columns, place, copies).groupBy(*[key] * bool(key), "part", "block")
 
-    return (
-        dealt(asked, "block", "blocks", "part", "parts").groupBy(key, "part", "block")
-        .cogroup(dealt(held, "part", "parts", "block", "blocks").groupBy(key, "part", "block"))
-    )
+    return dealt(asked, "block", "part").cogroup(dealt(held, "part", "block"))
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
