@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.plans import activity, analyses, approx, marts, quality, refresh, replay, revenue, star
+from rentwise.plans import activity, analyses, approx, marts, monthly, quality, refresh, revenue, star
 from rentwise.plans.warehouse import Warehouse
 from rentwise.session import new_run_dir
 from rentwise.sources import jdbc, landing, tables
@@ -465,46 +465,69 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_warehouse(spark, _wh(spark, data_dir), new_run_dir(spark, "warehouse"))
 
 
-def _months_and_extracts(spark: SparkSession, data_dir: str):
-    landed = _landed(spark, data_dir)
-    files = [r["source_file"] for r in landed.select("source_file").distinct().collect()]
-    unknown = sorted(str(f) for f in files if f is None or not re.fullmatch(r"[0-9]{2}_[0-9]{4}\.csv", f))
+def _months_up_to(raw: DataFrame, last: str | None = None) -> list[str]:
+    """Load months of the raw rows, in calendar order, up to ``last``."""
+    months = [r["load_month"] for r in raw.select("load_month").distinct().collect()]
+    unknown = sorted(str(m) for m in months if m is None or not re.fullmatch(r"[0-9]{2}_[0-9]{4}", m))
     if unknown:
         raise ValueError(f"rows of files that aren't named MM_YYYY.csv: {unknown[:5]}")
-    months = replay.calendar_order([f[: -len(".csv")] for f in files])
+    return sorted((m for m in months if last is None or monthly.calendar_place(m) <= monthly.calendar_place(last)), key=monthly.calendar_place)
 
-    def extract_for(month: str) -> DataFrame:
-        return landed.where(F.col("source_file") == F.lit(f"{month}.csv"))
 
-    return months, extract_for
+def _update_monthly_warehouse(spark: SparkSession, data_dir: str, location: str) -> monthly.MonthlyWarehouse:
+    """Load the lookups into a new warehouse, then add the months that it lacks, one after another."""
+    warehouse, source = monthly.MonthlyWarehouse(spark, location), _wh(spark, data_dir)
+    if not warehouse.months():
+        warehouse.load_lookups(source.lga_codes, source.lga_suburbs, source.census_persons, source.census_medians)
+    warehouse.add_months(source.raw_listings, _months_up_to(source.raw_listings))
+    warehouse.publish_views()
+    return warehouse
 
 
-def replay_months_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all monthly extracts in calendar order, advancing histories and marts after each."""
-    months, extract_for = _months_and_extracts(spark, data_dir)
-    run = new_run_dir(spark, "replay")
-    raw_tables = landing.create_raw_tables(spark, os.path.join(run, "raw"))
-    for name in (tables.LGA_CODES, tables.LGA_SUBURBS, tables.CENSUS_PERSONS, tables.CENSUS_MEDIANS):
-        landing.replace_table(tables.read_table(spark, data_dir, name), raw_tables[f"raw_{name}"], name)
-    layout = replay.replay_months(spark, extract_for, months, run)
-    return replay.final_histories(spark, layout, months[-1])
+def run_monthly_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Bring the warehouse at ``location`` up to date and report the rows of every table after each month.
+
+    Later runs on the same location add only the months it lacks. Without a location
+    the warehouse starts in a new folder.
+    """
+    return _update_monthly_warehouse(spark, data_dir, location or new_run_dir(spark, "monthly_warehouse")).row_counts()
+
+
+def replay_months_backfill(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Every host and listing version after all months were applied in calendar order.
+
+    All models are refreshed after each month. A stopped backfill that is run again on the
+    same location goes on after its last month.
+    """
+    warehouse = _update_monthly_warehouse(spark, data_dir, location or new_run_dir(spark, "backfill"))
+    return _versions(warehouse, "host", "host_history", "host_id").unionByName(_versions(warehouse, "listing", "property_history", "listing_id"))
+
+
+def _versions(warehouse: monthly.MonthlyWarehouse, entity: str, history: str, key: str) -> DataFrame:
+    return warehouse.table(history).select(F.lit(entity).alias("entity"), F.col(key).alias("entity_id"), "valid_from", "valid_to")
+
+
+def _add_one_month(spark: SparkSession, data_dir: str, month: str, location: str | None, marts_kept: tuple[str, ...]) -> monthly.MonthlyWarehouse:
+    """Add one month to a stored warehouse; earlier months that it lacks are added first, together."""
+    raw = _wh(spark, data_dir).raw_listings
+    warehouse = monthly.MonthlyWarehouse(spark, location or new_run_dir(spark, "month"), mart_names=marts_kept)
+    months = _months_up_to(raw, month)
+    warehouse.add_months(raw, [m for m in months if m != month], at_once=True)
+    warehouse.add_months(raw, [m for m in months if m == month])
+    return warehouse
 
 
-def scd2_merge_month(spark: SparkSession, data_dir: str, month: str = "04_2021") -> DataFrame:
-    """Host history after merging every load month up to ``month``, one incremental run per month."""
-    months, extract_for = _months_and_extracts(spark, data_dir)
-    layout = replay.replay_months(spark, extract_for, months, new_run_dir(spark, "host_merge"), through=month, entities=("host",), with_marts=False)
-    done = replay.completed_months(spark, layout)
-    if not done:
-        return spark.createDataFrame([], replay.HISTORY_SCHEMAS["host"])
-    return spark.read.parquet(layout.history("host", done[-1]))
+def scd2_merge_month(spark: SparkSession, data_dir: str, month: str = "04_2021", location: str | None = None) -> DataFrame:
+    """Host history after merging ``month`` into the stored history of the months before it."""
+    return _add_one_month(spark, data_dir, month, location, ()).table("host_history")
 
 
-def refresh_month_incremental(spark: SparkSession, data_dir: str, month: str = "04_2021") -> DataFrame:
-    """Corrected area mart after loading months up to ``month``, each month applied incrementally."""
-    months, extract_for = _months_and_extracts(spark, data_dir)
-    layout = replay.replay_months(spark, extract_for, months, new_run_dir(spark, "incremental"), through=month)
-    return replay.mart_from_state(spark, layout)
+def refresh_month_incremental(spark: SparkSession, data_dir: str, month: str = "04_2021", location: str | None = None) -> DataFrame:
+    """Corrected area mart after adding ``month`` to the stored warehouse of the months before it."""
+    name = "mart_listing_neighbourhood_corrected"
+    warehouse = _add_one_month(spark, data_dir, month, location, (name,))
+    # Without any month there is nothing stored, and the mart of no rows is empty.
+    return warehouse.table(name) if warehouse.months() else mart_listing_neighbourhood_corrected(spark, data_dir).limit(0)
 
 
 def export_fact_to_database(spark: SparkSession, data_dir: str) -> DataFrame:

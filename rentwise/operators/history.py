@@ -57,36 +57,38 @@ def scd2_merge(
     key: str,
     date_col: str,
     attrs: Sequence[str],
+    load: str | None = None,
 ) -> DataFrame:
-    """Merge one batch of rows into a stored history (timestamp strategy).
+    """Merge rows into a stored history (timestamp strategy).
 
-    A batch date becomes a version only when it is later than every stored
-    version date of its key (any date for a new key); equal or older dates
-    are late data and are ignored. Accepted dates chain among themselves and
-    the key's open version closes at the earliest of them. Closed versions
-    are unchanged and keys absent from the batch stay open.
+    A date becomes a version only when it is later than every date that its key
+    had before (any date for a new key); equal or older dates are late data and
+    are ignored. Accepted dates chain among themselves and the key's open
+    version closes at the earliest of them. Closed versions are unchanged and
+    keys absent from the batch stay open.
 
-    One shuffle of history plus the pre-aggregated batch by key; both
-    windows then reuse that partitioning.
+    The batch is one load, or several when ``load`` names an integer column that
+    numbers them in order: dates are then late if an earlier load had one as
+    recent, and the result is that of merging one load after another.
+
+    ``history`` may be the open versions alone, as only they decide and change.
+    One shuffle of it plus the pre-aggregated batch by key; both windows reuse
+    that partitioning.
     """
-    cols = [key, *attrs, VALID_FROM, VALID_TO]
-    stored = history.select(*cols, F.lit(0).alias("_new"))
-    candidates = latest_version_per_date(batch, key, date_col, attrs).select(
-        key, *attrs, F.col(date_col).alias(VALID_FROM), F.lit(None).cast(history.schema[VALID_TO].dataType).alias(VALID_TO), F.lit(1).alias("_new")
-    )
-    by_key = Window.partitionBy(key)
-    both = stored.unionByName(candidates).withColumn(
-        "_latest", F.max(F.when(F.col("_new") == 0, F.col(VALID_FROM))).over(by_key)
-    )
-    kept = both.where((F.col("_new") == 0) | F.col("_latest").isNull() | (F.col(VALID_FROM) > F.col("_latest")))
-    chain = Window.partitionBy(key).orderBy(VALID_FROM)
-    next_from = F.lead(VALID_FROM).over(chain)
-    return kept.select(
-        key,
-        *attrs,
-        VALID_FROM,
-        F.when((F.col("_new") == 0) & F.col(VALID_TO).isNotNull(), F.col(VALID_TO)).otherwise(next_from).alias(VALID_TO),
+    order = F.lit(0) if load is None else F.col(load).cast("int")
+    stored = history.select(key, *attrs, VALID_FROM, VALID_TO, F.lit(None).cast("int").alias("_load"))
+    candidates = (
+        batch.withColumn("_load", order)
+        .groupBy(key, date_col, "_load")
+        .agg(F.max(F.struct(*attrs)).alias("_version"))
+        .select(key, *[f"_version.{a}" for a in attrs], F.col(date_col).alias(VALID_FROM), F.lit(None).cast(history.schema[VALID_TO].dataType).alias(VALID_TO), "_load")
     )
+    # Stored versions sort first, as loads before all others.
+    loads_before = Window.partitionBy(key).orderBy(F.coalesce("_load", F.lit(-1))).rangeBetween(Window.unboundedPreceding, -1)
+    both = stored.unionByName(candidates).withColumn("_latest", F.max(VALID_FROM).over(loads_before))
+    kept = both.where(F.col("_load").isNull() | F.col("_latest").isNull() | (F.col(VALID_FROM) > F.col("_latest")))
+    next_from = F.lead(VALID_FROM).over(Window.partitionBy(key).orderBy(VALID_FROM))
+    return kept.select(key, *attrs, VALID_FROM, F.coalesce(VALID_TO, next_from).alias(VALID_TO))
 
 
 def point_in_time_join(

@@ -8,12 +8,13 @@ from rentwise.functions.keys import surrogate_key
 from rentwise.sources.schemas import EXTRACT_COLUMNS
 
 
-def bronze_listings(raw: DataFrame) -> DataFrame:
+def bronze_listings(raw: DataFrame, *keep: str) -> DataFrame:
     """Every raw listing row with ``id``, a hash of listing id and unparsed scrape date.
 
-    ``id`` is not unique: re-delivered rows and same-day copies share it.
+    ``id`` is not unique: re-delivered rows and same-day copies share it. Here and in the
+    layers above, ``keep`` names further columns of the input to carry along.
     """
-    return raw.select(surrogate_key("listing_id", "scraped_date").alias("id"), *EXTRACT_COLUMNS)
+    return raw.select(surrogate_key("listing_id", "scraped_date").alias("id"), *EXTRACT_COLUMNS, *keep)
 
 
 def bronze_lga_suburbs(raw: DataFrame) -> DataFrame:

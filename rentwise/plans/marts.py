@@ -128,22 +128,41 @@ def kpi_columns(grouped: DataFrame, semantics: str, window: Window) -> DataFrame
     )
 
 
-def _monthly_kpis(enriched: DataFrame, keys: Sequence[str], semantics: str, change_partition: Sequence[str], literal_order: Sequence[Column]) -> DataFrame:
+LISTING_TYPE = ["property_type", "room_type", "accommodates"]
+
+
+def area_groups(enriched: DataFrame, semantics: str = LITERAL) -> DataFrame:
+    """Aggregates per listing area and ``_month``, from which :func:`area_kpis` makes the mart."""
     _check(semantics)
-    with_month = enriched.withColumn("_month", F.trunc("scraped_date", "month"))
-    grouped = kpi_groups(with_month, [*keys, "_month"], semantics).withColumn("month_year", month_label("_month"))
-    if semantics == LITERAL:
-        window = Window.partitionBy(*change_partition).orderBy(*literal_order)
-    else:
-        window = Window.partitionBy(*keys).orderBy("_month")
-    return kpi_columns(grouped, semantics, window)
+    return kpi_groups(enriched.withColumn("_month", F.trunc("scraped_date", "month")), ["listing_neighbourhood", "_month"], semantics)
+
+
+def area_kpis(groups: DataFrame, semantics: str = LITERAL) -> DataFrame:
+    """The area mart from its aggregates; only here is a month compared with another."""
+    groups = groups.withColumn("month_year", month_label("_month"))
+    window = Window.partitionBy("listing_neighbourhood").orderBy("month_year" if semantics == LITERAL else "_month")
+    return kpi_columns(groups, semantics, window).select("listing_neighbourhood", "month_year", *KPI_COLUMNS)
 
 
 def mart_listing_neighbourhood(enriched: DataFrame, semantics: str = LITERAL) -> DataFrame:
     """Monthly KPIs per listing area (NULL area a group)."""
-    keys = ["listing_neighbourhood"]
-    out = _monthly_kpis(enriched, keys, semantics, keys, [F.col("month_year")])
-    return out.select(*keys, "month_year", *KPI_COLUMNS)
+    return area_kpis(area_groups(enriched, semantics), semantics)
+
+
+def type_groups(enriched: DataFrame, semantics: str = LITERAL) -> DataFrame:
+    """Aggregates per listing type, area and ``_month``, from which :func:`type_kpis` makes the mart."""
+    _check(semantics)
+    return kpi_groups(enriched.withColumn("_month", F.trunc("scraped_date", "month")), [*LISTING_TYPE, "listing_neighbourhood", "_month"], semantics)
+
+
+def type_kpis(groups: DataFrame, semantics: str = LITERAL) -> DataFrame:
+    """The listing-type mart from its aggregates."""
+    groups = groups.withColumn("month_year", month_label("_month"))
+    if semantics == LITERAL:
+        window = Window.partitionBy(*LISTING_TYPE).orderBy("month_year", F.col("listing_neighbourhood").asc_nulls_last())
+    else:
+        window = Window.partitionBy(*LISTING_TYPE, "listing_neighbourhood").orderBy("_month")
+    return kpi_columns(groups, semantics, window).select(*LISTING_TYPE, "month_year", "listing_neighbourhood", *KPI_COLUMNS)
 
 
 def mart_property_type(enriched: DataFrame, semantics: str = LITERAL) -> DataFrame:
@@ -154,11 +173,7 @@ def mart_property_type(enriched: DataFrame, semantics: str = LITERAL) -> DataFra
     belong to another area; corrected ones compare within the same type and
     area in calendar order.
     """
-    type_keys = ["property_type", "room_type", "accommodates"]
-    keys = [*type_keys, "listing_neighbourhood"]
-    order = [F.col("month_year"), F.col("listing_neighbourhood").asc_nulls_last()]
-    out = _monthly_kpis(enriched, keys, semantics, type_keys, order)
-    return out.select(*type_keys, "month_year", "listing_neighbourhood", *KPI_COLUMNS)
+    return type_kpis(type_groups(enriched, semantics), semantics)
 
 
 def mart_host_neighbourhood(enriched: DataFrame, silver_suburbs: DataFrame, semantics: str = LITERAL) -> DataFrame:

@@ -22,7 +22,7 @@ HOST_ATTRIBUTES = ["host_name", "host_since", "host_is_superhost", "host_neighbo
 PROPERTY_ATTRIBUTES = ["listing_neighbourhood", "property_type", "room_type", "accommodates"]
 
 
-def silver_listings(bronze: DataFrame) -> DataFrame:
+def silver_listings(bronze: DataFrame, *keep: str) -> DataFrame:
     """Listing measures: parsed date, integer counts, NULL for NaN scores."""
     return bronze.select(
         "id",
@@ -35,10 +35,11 @@ def silver_listings(bronze: DataFrame) -> DataFrame:
         to_int_half_even("availability_30").alias("availability_30"),
         to_int_half_even("number_of_reviews").alias("number_of_reviews"),
         *[nan_float_to_null(s).cast("decimal(12,4)").alias(s) for s in REVIEW_SCORES],
+        *keep,
     )
 
 
-def silver_host(bronze: DataFrame) -> DataFrame:
+def silver_host(bronze: DataFrame, *keep: str) -> DataFrame:
     """Host attributes of every listing row.
 
     A missing or ``NaN`` name becomes ``Unknown``; ``NaN`` since-date, flag and
@@ -52,10 +53,11 @@ def silver_host(bronze: DataFrame) -> DataFrame:
         nan_text_to_null("host_is_superhost").alias("host_is_superhost"),
         trim_text(nan_text_to_null("host_neighbourhood")).alias("host_neighbourhood"),
         parse_iso_date("scraped_date").alias("scraped_date"),
+        *keep,
     )
 
 
-def silver_property(bronze: DataFrame) -> DataFrame:
+def silver_property(bronze: DataFrame, *keep: str) -> DataFrame:
     """Listing attributes of every listing row, text trimmed, date parsed."""
     return bronze.select(
         "listing_id",
@@ -65,6 +67,7 @@ def silver_property(bronze: DataFrame) -> DataFrame:
         trim_text("room_type").alias("room_type"),
         "accommodates",
         "host_id",
+        *keep,
     )
 
 

@@ -34,14 +34,15 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_listings(silver_listings: DataFrame) -> DataFrame:
+def fact_listings(silver_listings: DataFrame, *keep: str) -> DataFrame:
     """Periodic-snapshot fact: one row per listing scrape, availability as 1/0."""
     return silver_listings.select(
-        *[flag_to_int("has_availability").alias(c) if c == "has_availability" else F.col(c) for c in FACT_COLUMNS]
+        *[flag_to_int("has_availability").alias(c) if c == "has_availability" else F.col(c) for c in FACT_COLUMNS],
+        *keep,
     )
 
 
-def dim_host(history: DataFrame) -> DataFrame:
+def dim_host(history: DataFrame, *keep: str) -> DataFrame:
     """Host versions with a 1/0 superhost flag and timestamp validity bounds."""
     return history.select(
         "host_id",
@@ -51,10 +52,11 @@ def dim_host(history: DataFrame) -> DataFrame:
         "host_neighbourhood",
         F.col("valid_from").cast("timestamp_ntz").alias("valid_from"),
         F.col("valid_to").cast("timestamp_ntz").alias("valid_to"),
+        *keep,
     )
 
 
-def dim_property(history: DataFrame) -> DataFrame:
+def dim_property(history: DataFrame, *keep: str) -> DataFrame:
     """Listing versions with ``property_id``, hashed from listing id and start date."""
     return history.select(
         surrogate_key("listing_id", "valid_from").alias("property_id"),
@@ -65,6 +67,7 @@ def dim_property(history: DataFrame) -> DataFrame:
         "listing_neighbourhood",
         F.col("valid_from").cast("timestamp_ntz").alias("valid_from"),
         F.col("valid_to").cast("timestamp_ntz").alias("valid_to"),
+        *keep,
     )
 
 
