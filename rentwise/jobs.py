@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.plans import activity, analyses, approx, marts, monthly, quality, refresh, revenue, star
+from rentwise.plans import activity, analyses, approx, marts, monthly, pricing, quality, refresh, restatements, revenue, star
 from rentwise.plans.warehouse import Warehouse
 from rentwise.session import new_run_dir
 from rentwise.sources import jdbc, landing, tables
@@ -551,3 +551,35 @@ def export_fact_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_lga_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area code dimension: the cleaned code lookup as published to the star schema."""
     return _wh(spark, data_dir).dim_lga_code
+
+
+# Prices, restatements and checks ------------------------------------------------------
+
+
+def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index per area over the same listings from month to month."""
+    return pricing.like_for_like_price_index(price_change_by_listing_month(spark, data_dir), _wh(spark, data_dir).silver_property)
+
+
+def suggest_nightly_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested price for every listing of the latest month, learned from earlier months."""
+    wh = _wh(spark, data_dir)
+    return pricing.suggest_nightly_price(wh.fact_with_area, wh.property_history, price_change_by_listing_month(spark, data_dir))
+
+
+def published_kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area-month figures that late rows changed after their first publication."""
+    return restatements.published_kpi_restatements(_wh(spark, data_dir).raw_listings)
+
+
+def short_stay_versus_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, revenue of entire homes from short stays against ordinary rent, and homes per 1,000 residents."""
+    wh = _wh(spark, data_dir)
+    return revenue.short_stay_versus_rent(wh.fact_with_area, wh.silver_lga_codes, wh.dim_census)
+
+
+def check_warehouse_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the warehouse, then count the rows of its stored models that break a key or a reference."""
+    location = new_run_dir(spark, "checked_warehouse")
+    report = refresh.refresh_warehouse(spark, _wh(spark, data_dir), location).where("layer != 'mart'").collect()
+    return quality.check_models({r.table_name: spark.read.parquet(os.path.join(location, r.layer, r.table_name)) for r in report})

@@ -6,6 +6,9 @@ These read the landed rows as delivered (``source_file`` and
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -169,3 +172,51 @@ def suburb_area_ambiguity(silver_suburbs: DataFrame) -> DataFrame:
     """Suburbs the lookup places in more than one area, with the sorted area names."""
     grouped = silver_suburbs.groupBy("suburb_name").agg(F.array_sort(F.collect_set("lga_name")).alias("area_names"))
     return grouped.select("suburb_name", F.size("area_names").alias("area_count"), "area_names").where(F.col("area_count") >= 2)
+
+
+#: Columns that identify a row of each model.
+MODEL_KEYS = {
+    "fact_listings": ["listing_id", "scraped_date"],
+    "dim_host": ["host_id", "valid_from"],
+    "dim_property": ["property_id"],
+    "silver_lga_codes": ["lga_code"],
+    "dim_lga_suburb": ["suburb_id"],
+    "dim_census": ["lga_code_2016"],
+}
+
+#: Columns whose values another model should hold: (model, column, target, target column).
+MODEL_REFERENCES = [
+    ("fact_listings", "host_id", "dim_host", "host_id"),
+    ("fact_listings", "listing_id", "dim_property", "listing_id"),
+    ("dim_property", "listing_neighbourhood", "silver_lga_codes", "lga_name"),
+    ("dim_host", "host_neighbourhood", "silver_lga_suburbs", "suburb_name"),
+    ("dim_lga_suburb", "lga_code", "dim_census", "lga_code_2016"),
+]
+
+
+def check_models(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of each model that break its key or refer to nothing, one row per check.
+
+    A key is broken by every row that has a NULL part or shares the key with another.
+    A reference is broken by a value that the target lacks; NULL refers to nothing
+    and breaks nothing. Values are counted before they are compared, so that one
+    that most rows share is compared once.
+    """
+    checks = []
+    for model, keys in MODEL_KEYS.items():
+        missing = F.greatest(*[F.col(k).isNull().cast("int") for k in keys], F.lit(0)) == 1
+        counted = tables[model].groupBy(*keys).agg(F.count("*").alias("n")).withColumn("failed", missing | (F.col("n") > 1))
+        checks.append(_checked(counted, model, "key", ", ".join(keys), None))
+    for model, column, target, target_column in MODEL_REFERENCES:
+        held = tables[target].select(F.col(target_column).alias(column), F.lit(True).alias("held")).distinct()
+        counted = tables[model].groupBy(column).agg(F.count("*").alias("n")).join(held, column, "left")
+        counted = counted.withColumn("failed", F.col(column).isNotNull() & F.col("held").isNull())
+        checks.append(_checked(counted, model, "reference", column, target))
+    return reduce(DataFrame.unionByName, checks)
+
+
+def _checked(counted: DataFrame, model: str, rule: str, column: str, target: str | None) -> DataFrame:
+    rows = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    return counted.agg(rows("n").alias("row_count"), rows(F.when(F.col("failed"), F.col("n"))).alias("failed_rows")).select(
+        F.lit(model).alias("model"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.lit(target).cast("string").alias("target"), "row_count", "failed_rows"
+    )

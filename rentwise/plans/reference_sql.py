@@ -628,3 +628,119 @@ g AS (
     FROM enriched WHERE {ACTIVE} GROUP BY ALL
 )
 SELECT tenure_years, hosts, active_rows, {rounded('revenue', 'n', 2)} AS revenue_per_active_listing FROM g"""
+
+
+LIKE_FOR_LIKE_PRICE_INDEX_SQL = f"""WITH {SILVER_CTES},
+months AS (
+    SELECT listing_id, date_trunc('month', scraped_date) AS m, scraped_date, price,
+           row_number() OVER (PARTITION BY listing_id, date_trunc('month', scraped_date) ORDER BY scraped_date DESC, price DESC) AS rn
+    FROM silver_listings WHERE price IS NOT NULL
+),
+prices AS (SELECT listing_id, m, CAST(price AS DOUBLE) AS price FROM months WHERE rn = 1),
+placed AS (
+    SELECT listing_id, date_trunc('month', scraped_date) AS m, listing_neighbourhood AS area,
+           row_number() OVER (PARTITION BY listing_id, date_trunc('month', scraped_date)
+                              ORDER BY scraped_date DESC, listing_neighbourhood DESC NULLS LAST) AS rn
+    FROM silver_property
+),
+pairs AS (
+    SELECT a.area, p.m, CASE WHEN p.price > 0 AND q.price > 0 THEN ln(p.price / q.price) END AS ratio
+    FROM prices p JOIN placed a ON a.rn = 1 AND a.listing_id = p.listing_id AND a.m = p.m
+    LEFT JOIN prices q ON q.listing_id = p.listing_id AND q.m = p.m - INTERVAL 1 MONTH
+),
+grid AS (
+    SELECT area, first_month, unnest(generate_series(first_month, (SELECT max(m) FROM placed), INTERVAL 1 MONTH)) AS m
+    FROM (SELECT area, CAST(min(m) AS TIMESTAMP) AS first_month FROM pairs GROUP BY area)
+),
+links AS (
+    SELECT g.area, g.m, g.first_month, count(ratio) AS matched_listings, coalesce(avg(ratio), 0) AS log_link
+    FROM grid g LEFT JOIN pairs p ON p.area IS NOT DISTINCT FROM g.area AND p.m = g.m GROUP BY ALL
+)
+SELECT area, strftime(m, '%Y-%m') AS month, matched_listings, exp(log_link) AS link,
+       100 * exp(sum(CASE WHEN m > first_month THEN log_link ELSE 0 END) OVER (PARTITION BY area ORDER BY m)) AS price_index
+FROM links"""
+
+# Every publication is computed on its own: all rows loaded by then, with the
+# listing versions accepted by then.
+PUBLISHED_KPI_RESTATEMENTS_SQL = f"""WITH {RAW_CTE},
+loads AS (
+    SELECT *, CAST(strptime(scraped_date, '%Y-%m-%d') AS DATE) AS day, strptime(load_month, '%m_%Y') AS loaded,
+           has_availability = 't' AS active,
+           CAST(CASE WHEN isnan(availability_30) THEN NULL ELSE round_even(availability_30, 0) END AS INTEGER) AS free
+    FROM raw
+),
+candidates AS (
+    SELECT listing_id, day, loaded, trim(listing_neighbourhood) AS area, row_number() OVER (PARTITION BY listing_id, day, loaded
+        ORDER BY trim(listing_neighbourhood) DESC NULLS LAST) AS rn
+    FROM loads
+),
+versions AS (
+    SELECT * FROM candidates c WHERE rn = 1
+    AND NOT EXISTS (SELECT 1 FROM candidates e WHERE e.listing_id = c.listing_id AND e.loaded < c.loaded AND e.day >= c.day)
+),
+placed AS (
+    SELECT l.*, (SELECT max_by(struct_pack(a := v.area), v.day) FROM versions v WHERE v.listing_id = l.listing_id AND v.day <= l.day).a AS area
+    FROM loads l
+),
+marts AS (
+    SELECT p.loaded AS published, area, strftime(day, '%m/%Y') AS month_year,
+           {rounded("100 * count(*) FILTER (active)", "count(*)")} AS rate,
+           CAST(sum(30 - free) FILTER (active) AS BIGINT) AS stays,
+           {rounded("sum((30 - free) * price) FILTER (active)", "count((30 - free) * price) FILTER (active)", scale=2)} AS revenue
+    FROM (SELECT DISTINCT loaded FROM loads) p JOIN placed l ON l.loaded <= p.loaded GROUP BY ALL
+),
+ends AS (
+    SELECT area, month_year, min(published) AS published, arg_min(struct_pack(rate, stays, revenue), published) AS f,
+           arg_max(struct_pack(rate, stays, revenue), published) AS l
+    FROM marts GROUP BY ALL
+)
+SELECT area AS listing_neighbourhood, month_year, strftime(published, '%m_%Y') AS first_load_month,
+       f.rate AS first_active_listing_rate, l.rate AS final_active_listing_rate, f.stays AS first_total_stays,
+       l.stays AS final_total_stays, f.revenue AS first_revenue, l.revenue AS final_revenue
+FROM ends WHERE f.rate IS DISTINCT FROM l.rate OR f.stays IS DISTINCT FROM l.stays OR f.revenue IS DISTINCT FROM l.revenue"""
+
+SHORT_STAY_VERSUS_RENT_SQL = f"""WITH {STAR_CTES}, {LOOKUP_CTES}, {CENSUS_CTES},
+homes AS (
+    SELECT * FROM enriched WHERE {ACTIVE} AND room_type = 'Entire home/apt'
+    AND date_trunc('month', scraped_date) > (SELECT date_trunc('month', max(scraped_date)) FROM enriched) - INTERVAL 12 MONTH
+)
+SELECT c.lga_code, c.lga_name, count(DISTINCT listing_id) AS homes,
+       {rounded("1000 * count(DISTINCT listing_id)", "any_value(total_persons_total)")} AS homes_per_1000,
+       {rounded(f"sum({REVENUE})", f"count({REVENUE})", scale=2)} AS monthly_revenue,
+       {rounded("52 * any_value(median_rent_weekly)", "12")} AS monthly_rent,
+       {rounded(f"12 * sum({REVENUE})", f"52 * any_value(median_rent_weekly) * count({REVENUE})", scale=2)} AS revenue_to_rent
+FROM homes h JOIN (SELECT DISTINCT lga_code, lga_name FROM silver_lga_codes) c ON lower(trim(c.lga_name)) = lower(trim(h.listing_neighbourhood))
+LEFT JOIN dim_census d ON d.lga_code_2016 = c.lga_code
+GROUP BY c.lga_code, c.lga_name"""
+
+
+def _key_check(model: str, keys: str) -> str:
+    broken = " OR ".join(f"{k} IS NULL" for k in keys.split(", "))
+    return (
+        f"SELECT '{model}' AS model, 'key' AS rule, '{keys}' AS column_name, NULL AS target, count(*) AS row_count, "
+        f"count_if(broken) AS failed_rows FROM (SELECT {broken} OR count(*) OVER (PARTITION BY {keys}) > 1 AS broken FROM {model})"
+    )
+
+
+def _reference_check(model: str, column: str, target: str, target_column: str) -> str:
+    held = f"SELECT {target_column} FROM {target} WHERE {target_column} IS NOT NULL"
+    return (
+        f"SELECT '{model}', 'reference', '{column}', '{target}', count(*), count_if({column} IS NOT NULL AND {column} NOT IN ({held})) FROM {model}"
+    )
+
+
+CHECK_WAREHOUSE_MODELS_SQL = f"WITH {STAR_CTES}, fact_listings AS (SELECT * FROM fact), {LOOKUP_CTES}, {CENSUS_CTES} " + " UNION ALL ".join(
+    [
+        _key_check("fact_listings", "listing_id, scraped_date"),
+        _key_check("dim_host", "host_id, valid_from"),
+        _key_check("dim_property", "property_id"),
+        _key_check("silver_lga_codes", "lga_code"),
+        _key_check("dim_lga_suburb", "suburb_id"),
+        _key_check("dim_census", "lga_code_2016"),
+        _reference_check("fact_listings", "host_id", "dim_host", "host_id"),
+        _reference_check("fact_listings", "listing_id", "dim_property", "listing_id"),
+        _reference_check("dim_property", "listing_neighbourhood", "silver_lga_codes", "lga_name"),
+        _reference_check("dim_host", "host_neighbourhood", "silver_lga_suburbs", "suburb_name"),
+        _reference_check("dim_lga_suburb", "lga_code", "dim_census", "lga_code_2016"),
+    ]
+)

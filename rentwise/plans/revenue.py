@@ -322,3 +322,29 @@ def host_tenure_revenue(fact_with_host: DataFrame) -> DataFrame:
         F.count("host_id").alias("hosts"), F.sum("n").alias("active_rows"), F.sum("_revenue").alias("_revenue"), F.sum("_revenue_n").alias("_revenue_n")
     )
     return totals.select("tenure_years", "hosts", "active_rows", round_div(F.col("_revenue"), F.col("_revenue_n"), num_scale=2).alias("revenue_per_active_listing"))
+
+
+def short_stay_versus_rent(fact_with_area: DataFrame, silver_codes: DataFrame, census: DataFrame) -> DataFrame:
+    """Per area, what an entire home earns a month from short stays and from ordinary rent, over the last twelve months.
+
+    ``homes_per_1000`` sets the distinct homes against the residents. Figures are NULL
+    where the census has no value or 0 to divide by.
+    """
+    month = F.trunc("scraped_date", "month")
+    latest = fact_with_area.select(F.max(month)).scalar()
+    homes = fact_with_area.where(_active() & (F.col("room_type") == "Entire home/apt") & (month > F.add_months(latest, -12)))
+    revenue = estimate_revenue("availability_30", "price")
+    # Homes are counted from one row each, so that an area with most of the rows is no burden.
+    by_home = homes.groupBy(match_key("listing_neighbourhood").alias("_area"), "listing_id").agg(F.sum(revenue).alias("_sum"), F.count(revenue).alias("_n"))
+    by_area = by_home.groupBy("_area").agg(F.count("*").alias("homes"), F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+    areas = silver_codes.select("lga_code", "lga_name").distinct().withColumn("_area", match_key("lga_name"))
+    about = census.select(F.col("lga_code_2016").alias("lga_code"), "total_persons_total", "median_rent_weekly")
+    return by_area.join(areas, "_area").join(about, "lga_code", "left").select(
+        "lga_code",
+        "lga_name",
+        "homes",
+        round_div("1000 * homes", "total_persons_total").alias("homes_per_1000"),
+        round_div("_sum", "_n", num_scale=2).alias("monthly_revenue"),
+        round_div("52 * median_rent_weekly", "12").alias("monthly_rent"),
+        round_div("12 * _sum", "52 * median_rent_weekly * _n", num_scale=2).alias("revenue_to_rent"),
+    )

@@ -60,6 +60,10 @@ CHECKED = [
     "age_revenue_correlation",
     "age_revenue_correlation_corrected",
     "best_listing_types_corrected",
+    "like_for_like_price_index",
+    "published_kpi_restatements",
+    "short_stay_versus_rent",
+    "check_warehouse_models",
 ]
 
 
