@@ -12,7 +12,7 @@ very long texts take time in proportion to their length.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.llm.frames import stored
@@ -25,6 +25,8 @@ PATTERNS = {
     "phone": r"\+[0-9](?:[\x20().-]*+[0-9])++",
 }
 CONTEXT = "context"
+#: Place of identifier-like tokens, and of those that their context gives away, after the patterns.
+TOKENS = len(PATTERNS)
 #: Part of a number written in groups. Ten digits or more stand for themselves; words, addresses and decimals aren't parts.
 _GROUP = r"(?![0-9]{10})[0-9][0-9()-]*+(?![\p{L}@]|\.[0-9])"
 #: Words with a digit or an at sign; a phone number, or any number written in groups, is one with its spaces.
@@ -46,52 +48,51 @@ def _valid(kind: str, found: Column) -> Column:
     return F.length(digits).between(10, 15) if kind == "phone" else F.lit(True)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches: found, start and end in characters, and some text before, back to the last match."""
+def _matches(text: Column, place: int, pattern: str) -> Column:
+    """All matches of a pattern: ``found``, the length of the ``gap`` since the last one, and the end of the text ``before``."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    # The text after the last match has none of its own.
-    pairs = F.filter(F.zip_with(found, between, lambda f, b: F.struct(f.alias("found"), b.alias("before"))), lambda pair: pair["found"].isNotNull())
-    empty = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<found: string, start: int, end: int, before: string>>").alias("rows"))
-
-    def add(done: Column, pair: Column) -> Column:
-        start = done["end"] + F.length(pair["before"])
-        end = start + F.length(pair["found"])
-        row = F.struct(pair["found"].alias("found"), start.alias("start"), end.alias("end"), F.substring(pair["before"], -64, 64).alias("before"))
-        return F.struct(end.alias("end"), F.concat(done["rows"], F.array(row)).alias("rows"))
-
-    return F.aggregate(pairs, empty, add, lambda done: done["rows"])
-
-
-def _spans_of(text: Column, place: int, kind: str) -> Column:
-    valid = F.filter(_matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["found"]))
-    return F.transform(valid, lambda m: F.struct(m["start"].alias("start"), F.lit(place).alias("place"), m["end"].alias("end")))
 
+    def describe(f: Column, b: Column) -> Column:
+        return F.struct(F.lit(place).alias("place"), f.alias("found"), F.length(b).alias("gap"), F.substring(b, -64, 64).alias("before"))
 
-def known_spans(text: Column) -> Column:
-    """Spans that the patterns find: start, place of the kind and end, in order."""
-    return F.sort_array(F.concat(*[_spans_of(text, place, kind) for place, kind in enumerate(PATTERNS)]))
-
+    # The text after the last match has none of its own.
+    return F.filter(F.zip_with(found, between, describe), lambda m: m["found"].isNotNull())
 
-def _tokens(text: Column, known: Column) -> Column:
-    """Identifier-like tokens with their contexts, and whether a known span lies in them."""
 
-    def describe(m: Column) -> Column:
-        word = F.lower(F.regexp_extract(m["before"], r"(\S+)\s*$", 1))
-        shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(m["found"], r"\p{L}+", "a"), "[0-9]+", "9"), COUNTRY_CODE, "")
-        return F.struct(
-            m["start"].alias("start"),
-            m["end"].alias("end"),
-            F.xxhash64(m["found"]).alias("token"),
-            F.when(word != "", F.xxhash64(word, shape)).alias("context"),
-            F.exists(known, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])).alias("seed"),
-        )
+def _located(matches: DataFrame) -> DataFrame:
+    """Valid known spans, and tokens with contexts, of all texts (row, matches): row, place, start and end.
 
-    return F.transform(_matches(text, IDENTIFIER_LIKE), describe)
+    Tokens have place TOKENS and tell whether a known span lies in them (``seed``). One
+    row for each match and running sums per text keep the work in proportion to the matches.
+    """
+    each = matches.select("row", F.posexplode("matches").alias("nth", "m")).select("row", "nth", "m.*").repartition("row")
+    upto = Window.partitionBy("row", "place").orderBy("nth")
+    each = each.withColumn("end", F.sum(F.col("gap") + F.length("found")).over(upto).cast("int"))
+    each = each.withColumn("start", F.col("end") - F.length("found"))
+    valid = F.lit(True)
+    for place, kind in enumerate(PATTERNS):
+        valid = F.when(F.col("place") == place, _valid(kind, F.col("found"))).otherwise(valid)
+    # By the ends of tokens and the starts of known spans: a span lies in a token if, of the
+    # spans that start before the token's end, one ends after its start.
+    is_token = F.col("place") == TOKENS
+    before = Window.partitionBy("row").orderBy(F.when(is_token, F.col("end")).otherwise(F.col("start")), ~is_token).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.when(~is_token, F.col("end"))).over(before)
+    word = F.lower(F.regexp_extract("before", r"(\S+)\s*$", 1))
+    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("found", r"\p{L}+", "a"), "[0-9]+", "9"), COUNTRY_CODE, "")
+    return each.filter(valid).select(
+        "row",
+        "place",
+        "start",
+        "end",
+        F.when(is_token, F.xxhash64("found")).alias("token"),
+        F.when(is_token & (word != ""), F.xxhash64(word, shape)).alias("context"),
+        F.coalesce(reached > F.col("start"), F.lit(False)).alias("seed"),
+    )
 
 
 def trusted_contexts(tokens: DataFrame) -> DataFrame:
-    """Contexts to rely on, from all occurrences (context, token, seed) of tokens."""
-    edges = stored(tokens.filter("context is not null").groupBy("context", "token").agg(F.max("seed").alias("seed")), "private-contexts")
+    """Contexts to rely on, from all occurrences (context, token, seed) of tokens with one."""
+    edges = stored(tokens.groupBy("context", "token").agg(F.max("seed").alias("seed")), "private-contexts")
     trust = None
     for _ in range(ROUNDS):
         known = F.when(F.col("seed"), 1.0)
@@ -116,12 +117,14 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    read = documents.select("doc_id", F.md5(text).alias("text_key"), text.alias("text"), known_spans(text).alias("known"))
-    read = stored(read.select("doc_id", "text_key", "known", _tokens(F.col("text"), F.col("known")).alias("tokens")), "private-spans")
-    tokens = read.select("text_key", F.explode("tokens").alias("token")).select("text_key", "token.*")
-    place = F.lit(len(PATTERNS)).alias("place")
-    fresh = tokens.filter("NOT seed").join(trusted_contexts(tokens), "context").groupBy("text_key").agg(F.collect_set(F.struct("start", place, "end")).alias("fresh"))
+    forms = [*PATTERNS.values(), IDENTIFIER_LIKE]
+    read = documents.select("doc_id", F.flatten(F.array(*[_matches(text, place, form) for place, form in enumerate(forms)])).alias("matches"))
+    read = stored(read.withColumn("row", F.monotonically_increasing_id()), "private-matches")
+    located = stored(_located(read), "private-located")
+    known, tokens = located.filter(F.col("place") < TOKENS), located.filter("context is not null")
+    fresh = tokens.filter("NOT seed").join(trusted_contexts(tokens), "context")
+    span = F.struct("start", "place", "end")
+    spans = known.select("row", span.alias("span")).unionByName(fresh.select("row", span.alias("span"))).groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("spans"))
     kinds = F.array(*map(F.lit, [*PATTERNS, CONTEXT]))
-    spans = F.sort_array(F.concat("known", F.coalesce("fresh", F.slice("known", 1, 0))))
-    named = F.transform(spans, lambda s: F.struct(F.get(kinds, s["place"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return read.join(fresh, "text_key", "left").select("doc_id", named.alias("private"))
+    named = F.transform("spans", lambda s: F.struct(F.get(kinds, s["place"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return read.select("doc_id", "row").join(spans, "row", "left").select("doc_id", F.coalesce(named, F.array().cast("array<struct<kind: string, start: int, end: int>>")).alias("private"))

@@ -208,7 +208,8 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str) -> Dat
         if writer is not None:
             writer.close()
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Ranges are found from a sample of ids on the driver; texts would make it grow with their length.
+    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     index = ordered.mapInArrow(write, _INDEX)
     index.write.parquet(f"{folder}/index")
     return documents.sparkSession.read.schema(_INDEX).parquet(f"{folder}/index")

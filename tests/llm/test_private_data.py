@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -75,3 +76,11 @@ def test_contexts_give_unknown_forms_in_groups(spark):
 
 def test_empty_table(spark):
     assert private_data.find_private_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_text_with_very_many_matches(spark):
+    """Work grows with the number of matches, not with its square."""
+    texts = [" ".join(f"10.0.{i % 256}.{i % 251} n{i}" for i in range(50_000)), "call 10.0.0.1"]
+    began = time.monotonic()
+    assert [len(spans) for spans in found(spark, texts)] == [50_000, 1]
+    assert time.monotonic() - began < 60
