@@ -530,18 +530,19 @@ def refresh_month_incremental(spark: SparkSession, data_dir: str, month: str = "
     return warehouse.table(name) if warehouse.months() else mart_listing_neighbourhood_corrected(spark, data_dir).limit(0)
 
 
-def export_fact_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the listing fact to a database table over JDBC and read it back.
+def export_fact_to_database(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
+    """Export the listing fact to the table FACT_LISTINGS of a database over JDBC and read it back.
 
-    Uses an embedded Derby database in a new run folder: it lives inside the
-    Spark JVM, so it serves local runs; a cluster passes the URL of a shared
-    database to :func:`rentwise.sources.jdbc.export_table` instead.
+    A cluster needs the ``url`` of a database that all executors reach, with the
+    ``properties`` of its driver. Without one, local runs use an embedded Derby
+    database in a new run folder, which lives inside the Spark JVM.
     """
     fact = _wh(spark, data_dir).fact_listings
-    url = f"jdbc:derby:{os.path.join(new_run_dir(spark, 'export'), 'warehouse_db')};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    jdbc.export_table(fact, url, "FACT_LISTINGS", props)
-    back = jdbc.read_table_parallel(spark, url, "FACT_LISTINGS", props, "listing_id", spark.sparkContext.defaultParallelism)
+    if url is None:
+        url = f"jdbc:derby:{os.path.join(new_run_dir(spark, 'export'), 'warehouse_db')};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.export_table(fact, url, "FACT_LISTINGS", properties or {})
+    back = jdbc.read_table_parallel(spark, url, "FACT_LISTINGS", properties or {}, "listing_id", spark.sparkContext.defaultParallelism)
     return jdbc.cast_like(back, fact)
 
 
