@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.plans import activity, analyses, approx, marts, monthly, pricing, quality, refresh, restatements, revenue, star
+from rentwise.plans import activity, analyses, approx, forecast, marts, monthly, pricing, quality, refresh, restatements, revenue, star
 from rentwise.plans.warehouse import Warehouse
 from rentwise.session import new_run_dir
 from rentwise.sources import jdbc, landing, tables
@@ -584,3 +584,19 @@ def check_warehouse_models(spark: SparkSession, data_dir: str) -> DataFrame:
     location = new_run_dir(spark, "checked_warehouse")
     report = refresh.refresh_warehouse(spark, _wh(spark, data_dir), location).where("layer != 'mart'").collect()
     return quality.check_models({r.table_name: spark.read.parquet(os.path.join(location, r.layer, r.table_name)) for r in report})
+
+
+def extract_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, new and newly shaped values per monthly extract and column, to notice changes at the source."""
+    return quality.extract_column_drift(_landed(spark, data_dir))
+
+
+def homes_over_night_cap(spark: SparkSession, data_dir: str, cap: int = 180) -> DataFrame:
+    """Per area, entire homes let for more nights a year than a legal cap allows."""
+    wh = _wh(spark, data_dir)
+    return revenue.homes_over_night_cap(wh.fact_listings, wh.property_history, cap)
+
+
+def forecast_listing_revenue(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Each listing's revenue forecast for a month (the latest by default), beside what it then earned."""
+    return forecast.forecast_listing_revenue(_wh(spark, data_dir).fact_listings, month)

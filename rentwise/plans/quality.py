@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, StringType
 
 from rentwise.functions.cleaning import is_price_parsable, nan_text_to_null, parse_dmy_date, trim_text, try_parse_iso_date
 from rentwise.sources.schemas import EXTRACT_COLUMNS
@@ -220,3 +221,61 @@ def _checked(counted: DataFrame, model: str, rule: str, column: str, target: str
     return counted.agg(rows("n").alias("row_count"), rows(F.when(F.col("failed"), F.col("n"))).alias("failed_rows")).select(
         F.lit(model).alias("model"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.lit(target).cast("string").alias("target"), "row_count", "failed_rows"
     )
+
+
+def extract_column_drift(landed: DataFrame) -> DataFrame:
+    """Per load month and column: missing, distinct, new and newly shaped values of the extracts.
+
+    A value, or a text's shape, is new in a month if no month before it in the calendar
+    has it. The shape keeps signs and spaces and writes any number as 9 and any word as
+    a, so a changed format shows even where every value differs anyway. The first month
+    has nothing to be compared with, and numbers have no shape: both give NULL.
+
+    Rows are counted per month and value before anything is compared, so that common
+    values are one row each.
+    """
+    month = F.to_date(load_month_of("source_file"), "MM_yyyy")
+    types = {field.name: field.dataType for field in landed.schema.fields}
+
+    def cell(name: str) -> Column:
+        """The column's name and value as text, NULL if missing."""
+        column = F.col(name)
+        if isinstance(types[name], StringType):
+            value = F.when(~F.trim(column).isin("", "NaN"), column)
+        elif isinstance(types[name], FractionalType):
+            value = F.when(~F.isnan(column), column + 0)  # makes -0.0 equal to 0.0
+        else:
+            value = column
+        return F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value"))
+
+    cells = landed.select(month.alias("_month"), F.explode(F.array(*map(cell, EXTRACT_COLUMNS))).alias("cell"))
+    values = cells.groupBy("_month", "cell.column_name", "cell.value").agg(F.count("*").alias("n"))
+
+    def first_with(key: str) -> Column:
+        return F.col("_month") == F.min("_month").over(Window.partitionBy("column_name", key))
+
+    texts = [name for name in EXTRACT_COLUMNS if isinstance(types[name], StringType)]
+    shape = F.regexp_replace(F.regexp_replace("value", "[0-9]+", "9"), r"\p{L}+", "a")
+    new_rows = F.when(F.col("value").isNotNull() & first_with("value"), F.col("n")).otherwise(0)
+    shapes = (
+        values.withColumn("_new", new_rows)
+        .groupBy("_month", "column_name", F.when(F.col("column_name").isin(texts), shape).alias("shape"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("_missing"),
+            F.count("value").alias("_distinct"),
+            F.sum("_new").alias("_new"),
+        )
+        .withColumn("_new_shape", F.when(F.col("shape").isNotNull() & first_with("shape"), F.col("n")).otherwise(0))
+    )
+    report = shapes.groupBy("_month", "column_name").agg(*[F.sum(c).alias(c) for c in ("n", "_missing", "_distinct", "_new", "_new_shape")])
+    compared = F.col("_month") > F.min("_month").over(Window.partitionBy("column_name"))
+    return report.select(
+        F.date_format("_month", "MM_yyyy").alias("load_month"),
+        "column_name",
+        F.col("n").alias("row_count"),
+        F.col("_missing").alias("missing_rows"),
+        F.col("_distinct").alias("distinct_values"),
+        F.when(compared, F.col("_new")).alias("new_value_rows"),
+        F.when(compared & F.col("column_name").isin(texts), F.col("_new_shape")).alias("new_shape_rows"),
+    )

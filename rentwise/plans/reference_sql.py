@@ -744,3 +744,38 @@ CHECK_WAREHOUSE_MODELS_SQL = f"WITH {STAR_CTES}, fact_listings AS (SELECT * FROM
         _reference_check("dim_lga_suburb", "lga_code", "dim_census", "lga_code_2016"),
     ]
 )
+
+
+HOMES_OVER_NIGHT_CAP_SQL = f"""WITH {STAR_CTES},
+nights AS (
+    SELECT listing_id, date_trunc('month', scraped_date) AS m, max(30 - availability_30) AS nights FROM enriched
+    WHERE {ACTIVE} AND date_trunc('month', scraped_date) > (SELECT date_trunc('month', max(scraped_date)) FROM enriched) - INTERVAL 12 MONTH
+    GROUP BY ALL
+),
+homes AS (
+    SELECT (SELECT max_by(struct_pack(area := listing_neighbourhood, room := room_type), valid_from) FROM property_history p WHERE p.listing_id = n.listing_id) AS latest,
+           coalesce(sum(nights), 0) AS nights
+    FROM nights n GROUP BY listing_id
+)
+SELECT latest.area AS area, count(*) AS homes, count_if(nights > 180) AS homes_over_cap, {rounded("100 * count_if(nights > 180)", "count(*)")} AS pct_over_cap,
+       CAST(coalesce(sum(nights - 180) FILTER (nights > 180), 0) AS BIGINT) AS nights_over_cap
+FROM homes WHERE latest.room = 'Entire home/apt' GROUP BY 1"""
+
+
+def _drift(column: str, is_text: bool) -> str:
+    """Drift of one column: each row is looked up among the first months of all values and shapes."""
+    value = f"CASE WHEN NOT isnan(CAST({column} AS DOUBLE)) THEN {column} END"
+    if is_text:
+        value = f"CASE WHEN trim({column}, ' ') NOT IN ('', 'NaN') THEN {column} END"
+    shape = r"regexp_replace(regexp_replace(v, '[0-9]+', '9', 'g'), '\p{L}+', 'a', 'g')" if is_text else "NULL"
+    return f"""SELECT strftime(m, '%m_%Y') AS load_month, '{column}' AS column_name, count(*) AS row_count, count(*) - count(v) AS missing_rows,
+       count(DISTINCT v) AS distinct_values, CASE WHEN m > any_value(start) THEN count_if(v IS NOT NULL AND m = first_value) END AS new_value_rows,
+       CASE WHEN m > any_value(start) AND {is_text} THEN count_if(v IS NOT NULL AND m = first_shape) END AS new_shape_rows
+FROM (SELECT m, v, min(m) OVER () AS start, min(m) OVER (PARTITION BY v) AS first_value, min(m) OVER (PARTITION BY {shape}) AS first_shape
+      FROM (SELECT strptime(source_file, '%m_%Y.csv') AS m, {value} AS v FROM listing_scrapes)) GROUP BY m"""
+
+
+_NUMBER_COLUMNS = ["listing_id", "scrape_id", "host_id", "accommodates", "availability_30", "number_of_reviews", *SCORES]
+_TEXT_COLUMNS = ["scraped_date", "host_name", "host_since", "host_is_superhost", "host_neighbourhood", "listing_neighbourhood", "property_type", "room_type", "price", "has_availability"]
+
+EXTRACT_COLUMN_DRIFT_SQL = " UNION ALL ".join([_drift(c, False) for c in _NUMBER_COLUMNS] + [_drift(c, True) for c in _TEXT_COLUMNS])

@@ -348,3 +348,22 @@ def short_stay_versus_rent(fact_with_area: DataFrame, silver_codes: DataFrame, c
         round_div("52 * median_rent_weekly", "12").alias("monthly_rent"),
         round_div("12 * _sum", "52 * median_rent_weekly * _n", num_scale=2).alias("revenue_to_rent"),
     )
+
+
+def homes_over_night_cap(fact: DataFrame, property_history: DataFrame, cap: int = 180) -> DataFrame:
+    """Per area, entire homes let for more than ``cap`` nights in the last twelve months, and the nights above it.
+
+    A home's nights of a month are the most that any of its active rows shows, so repeated
+    rows add nothing. Its area and room type are those of its latest scrape.
+    """
+    month = F.trunc("scraped_date", "month")
+    latest = fact.select(F.max(month)).scalar()
+    recent = fact.where(_active() & (month > F.add_months(latest, -12)))
+    monthly = recent.groupBy("listing_id", month.alias("_month")).agg(F.max(30 - F.col("availability_30")).alias("_nights"))
+    yearly = monthly.groupBy("listing_id").agg(F.coalesce(F.sum("_nights"), F.lit(0)).alias("_nights"))
+    current = property_history.where(F.col("valid_to").isNull() & (F.col("room_type") == "Entire home/apt"))
+    above = F.greatest(F.col("_nights") - cap, F.lit(0))
+    areas = yearly.join(current.select("listing_id", F.col("listing_neighbourhood").alias("area")), "listing_id").groupBy("area").agg(
+        F.count("*").alias("homes"), F.count_if(above > 0).alias("homes_over_cap"), F.sum(above).alias("nights_over_cap")
+    )
+    return areas.select("area", "homes", "homes_over_cap", round_div("100 * homes_over_cap", "homes").alias("pct_over_cap"), "nights_over_cap")

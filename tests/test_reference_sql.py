@@ -64,6 +64,8 @@ CHECKED = [
     "published_kpi_restatements",
     "short_stay_versus_rent",
     "check_warehouse_models",
+    "homes_over_night_cap",
+    "extract_column_drift",
 ]
 
 
