@@ -43,33 +43,29 @@ def threshold_coverage(df: DataFrame, keys: Sequence[str], value: str, threshold
 def least_squares(points: DataFrame, y: str, features: Sequence[str]) -> tuple[list[float | None], int]:
     """Ordinary least squares with an intercept, from aggregated moments.
 
-    The way Spark ML's normal-equation solver works: Spark aggregates the
-    means, then the centred cross products ``X'X`` and ``X'y`` over all rows
-    (two fixed-size aggregates whatever the row count), and the small
-    ``p x p`` system is solved locally. Returns the coefficients (intercept
+    Spark computes the means and covariances of all columns in one aggregate of a
+    fixed size, and the small ``p x p`` system is solved locally. Covariances are kept
+    about the running means, so large values lose no digits. Returns the coefficients (intercept
     first) and the number of points; every coefficient is None when the
     points do not determine the fit uniquely.
     """
     names = [f"_x{i}" for i in range(len(features))]
     frame = points.select(*[F.col(f).cast("double").alias(n) for f, n in zip(features, names)], F.col(y).cast("double").alias("_y"))
-    means = frame.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in [*names, "_y"]]).first()
-    n = int(means["n"])
     p = len(names)
+    columns = [*names, "_y"]
+    pairs = [(i, j) for i in range(p) for j in range(i, p + 1)]
+    moments = frame.agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in columns], *[F.covar_pop(columns[i], columns[j]).alias(f"c_{i}_{j}") for i, j in pairs]
+    ).first()
+    n = int(moments["n"])
     if n == 0:
         return [None] * (p + 1), 0
-    centred = frame.select(*[(F.col(c) - F.lit(means[c])).alias(c) for c in [*names, "_y"]])
-    aggs = []
-    for i, a in enumerate(names):
-        aggs.append(F.sum(F.col(a) * F.col("_y")).alias(f"xy_{i}"))
-        for j in range(i, p):
-            aggs.append(F.sum(F.col(a) * F.col(names[j])).alias(f"xx_{i}_{j}"))
-    row = centred.agg(*aggs).first()
-    sxx = np.zeros((p, p))
-    sxy = np.zeros(p)
-    for i in range(p):
-        sxy[i] = row[f"xy_{i}"]
-        for j in range(i, p):
-            sxx[i, j] = sxx[j, i] = row[f"xx_{i}_{j}"]
+    sxx, sxy = np.zeros((p, p)), np.zeros(p)
+    for i, j in pairs:
+        if j == p:
+            sxy[i] = moments[f"c_{i}_{j}"]
+        else:
+            sxx[i, j] = sxx[j, i] = moments[f"c_{i}_{j}"]
     scale = np.sqrt(np.diag(sxx))
     if n <= p or np.any(scale == 0):
         return [None] * (p + 1), n
@@ -77,5 +73,5 @@ def least_squares(points: DataFrame, y: str, features: Sequence[str]) -> tuple[l
     if np.linalg.matrix_rank(corr, tol=1e-10) < p:
         return [None] * (p + 1), n
     beta = np.linalg.solve(sxx, sxy)
-    intercept = means["_y"] - float(np.dot(beta, [means[c] for c in names]))
+    intercept = moments["_y"] - float(np.dot(beta, [moments[c] for c in names]))
     return [float(intercept), *[float(b) for b in beta]], n
