@@ -51,12 +51,14 @@ def forecast_listing_revenue(fact: DataFrame, month: str | None = None) -> DataF
         forecast = sum(share * F.col(name) for share, name in zip(mix, PREDICTORS, strict=True))
         total = forecast + F.col("next_revenue")
         # As decimals, so that the sum doesn't depend on the order of rows.
-        return F.when(total > 0, F.abs(forecast - F.col("next_revenue")) / total).otherwise(F.when(total == 0, 0.0)).cast("decimal(12,9)")
+        off = F.when(total > 0, F.abs(forecast - F.col("next_revenue")) / total).otherwise(F.when(total == 0, 0.0)).cast("decimal(12,9)")
+        return F.sum(F.when(F.col("_m") + 1 < target, off))
 
-    tried = [F.struct(F.sum(error(mix)).alias("error"), F.array(*map(F.lit, mix)).alias("mix")) for mix in MIXES]
-    learned = known.where(F.col("_m") + 1 < target).select(F.array_min(F.array(*tried)).getField("mix")).scalar()
-    typical = months.where(F.col("_m") < target).select(F.avg(F.col("revenue").cast("decimal(20,6)")).cast("double")).scalar()
-    forecast = sum(F.element_at(learned, place) * F.col(name) for place, name in enumerate(PREDICTORS, 1))
+    # Both are learned in one pass: the best mix, and what a listing earns in a month.
+    tried = [F.struct(error(mix).alias("error"), F.array(*map(F.lit, mix)).alias("mix")) for mix in MIXES]
+    typical = F.avg(F.when(F.col("_m") < target, F.col("revenue")).cast("decimal(20,6)")).cast("double")
+    learned = known.select("_m", "revenue", *PREDICTORS, "next_revenue").agg(F.struct(F.array_min(F.array(*tried)).getField("mix").alias("mix"), typical.alias("typical"))).scalar()
+    forecast = sum(F.element_at(learned.getField("mix"), place) * F.col(name) for place, name in enumerate(PREDICTORS, 1))
     return known.where(F.col("_m") + 1 == target).select(
-        "listing_id", F.col("revenue").alias("previous_revenue"), F.coalesce(forecast, typical, F.lit(0.0)).alias("forecast_revenue"), F.col("next_revenue").alias("actual_revenue")
+        "listing_id", F.col("revenue").alias("previous_revenue"), F.coalesce(forecast, learned.getField("typical"), F.lit(0.0)).alias("forecast_revenue"), F.col("next_revenue").alias("actual_revenue")
     )
