@@ -86,3 +86,22 @@ def test_token_ids(spark, documents):
         expected[i] = (start, len(own), zlib.crc32(own.tobytes()))
         start += len(own)
     assert by_id(jobs.write_token_ids(spark, folder), "start", "n_tokens", "ids_crc32") == expected
+
+
+def test_empty_tables(spark, tmp_path):
+    """Without documents every document query returns its columns and no row."""
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    document_jobs = [
+        jobs.find_private_data,
+        jobs.group_near_copies,
+        jobs.find_benchmark_overlaps,
+        jobs.scan_secrets,
+        jobs.encode_bytes,
+        jobs.remove_long_repeats,
+        jobs.identify_languages,
+        jobs.write_token_ids,
+    ]
+    for job in document_jobs:
+        found = job(spark, str(tmp_path))
+        assert found.columns[0] == "doc_id" and found.collect() == [], job.__name__
