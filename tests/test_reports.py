@@ -211,3 +211,23 @@ def test_price_of_exactly_five_medians_is_no_outlier(spark):
     rows = [(i, dt.date(2020, 5, 1), Decimal(p), "Alder", 1) for i, p in enumerate(["10.02", "10.02", "10.02", "50.10", "50.11"])]
     facts = spark.createDataFrame(rows, "listing_id long, scraped_date date, price decimal(32,2), listing_neighbourhood string, has_availability int")
     assert [r.listing_id for r in revenue.price_outliers_by_area_month(facts).collect()] == [4]
+
+
+def test_new_values_and_formats_show_as_drift(spark, scratch):
+    from fixtures import write_fixture
+
+    found = {(r.load_month, r.column_name): tuple(r)[2:] for r in jobs.extract_column_drift(spark, write_fixture(spark, scratch)).collect()}
+    assert len(found) == 3 * len(EXTRACT_COLUMNS)
+    # Rows, missing, distinct, new values, new shapes. In January one price is the word "ask".
+    assert [found[month, "price"] for month in ("11_2020", "12_2020", "01_2021")] == [(3, 0, 3, None, None), (5, 0, 5, 4, 0), (4, 0, 4, 3, 1)]
+    assert found["12_2020", "host_is_superhost"] == (5, 1, 1, 0, 0)
+    assert found["12_2020", "review_scores_rating"] == (5, 1, 4, 2, None)
+
+
+def test_homes_over_a_night_cap(spark, scratch):
+    from fixtures import LISTING_ROWS, write_fixture
+
+    for name, rows in {"once": LISTING_ROWS, "twice": LISTING_ROWS * 2}.items():
+        found = jobs.homes_over_night_cap(spark, write_fixture(spark, os.path.join(scratch, name), rows), cap=15).collect()
+        # In Alder three homes were let for 60, 50 and 15 nights.
+        assert {r.area: tuple(r)[1:] for r in found} == {"Alder": (3, 2, 66.67, 80), "Birch-Vale": (2, 0, 0.0, 0)}
