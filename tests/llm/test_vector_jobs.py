@@ -37,8 +37,9 @@ def folder(spark, table, tmp_path_factory):
 @pytest.fixture(params=["one group", "many groups"])
 def groups(request, monkeypatch):
     if request.param == "many groups":
-        monkeypatch.setattr(whole_vectors, "HELD", 100)
-        monkeypatch.setattr(whole_vectors, "ASKED", 7)
+        for module in (whole_vectors, exact_search):
+            monkeypatch.setattr(module, "HELD", 100)
+            monkeypatch.setattr(module, "ASKED", 7)
 
 
 def whole(rows, scale):
@@ -58,6 +59,16 @@ def test_exact_search(spark, table, folder, groups):
     assert sorted(map(tuple, jobs.search_exactly(spark, folder).collect())) == expected
 
 
+@pytest.mark.parametrize("greatest, size", [(127, 1), (128, 2), (2**20, 4), (2**31, 8)])
+def test_packed_vectors(greatest, size):
+    """Vectors travel in as few bytes as their greatest component needs."""
+    rows = np.array([[greatest, 0, -5], [-greatest, 1, 2]])
+    number = whole_vectors.least_type(greatest)
+    column = whole_vectors.packed(rows, number)
+    assert [len(v) for v in column.to_pylist()] == [3 * size] * 2
+    assert (whole_vectors.unpacked(column, number) == rows).all()
+
+
 def test_search_skips_what_bounds_rule_out():
     """In clustered vectors most are never evaluated, and the result is still exact."""
     rng = np.random.default_rng(2)
