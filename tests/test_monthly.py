@@ -159,3 +159,13 @@ def test_no_rows_and_unknown_file_names(spark, folder, scratch):
     landed.withColumn("source_file", F.lit("extract.txt")).write.parquet(os.path.join(odd, "listing_scrapes.parquet"))
     with pytest.raises(ValueError, match="extract.txt"):
         jobs.scd2_merge_month(spark, odd)
+
+
+def test_a_named_piece_is_written_where_its_rows_are(spark, scratch):
+    store = StoredTables(spark, scratch)
+    written = store.write("numbers", spark.range(0, 40, numPartitions=4), "05_2020")
+    (folder, count), = written.values()
+    files = [f for f in os.listdir(os.path.join(scratch, folder)) if f.endswith(".parquet")]
+    assert (len(files), count) == (4, 40)
+    assert {r._piece for r in store.read("numbers", written, with_piece=True).collect()} == {"05_2020"}
+    assert store.write("numbers", spark.range(0), "06_2020") == {}
