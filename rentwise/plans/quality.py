@@ -6,7 +6,7 @@ These read the landed rows as delivered (``source_file`` and
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,27 +35,37 @@ def is_late(landed_scraped_date: str = "scraped_date", source_file: str = "sourc
     return F.coalesce(months_late(scraped, F.col(source_file)) != 0, F.lit(False))
 
 
+def row_digest(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """16 bytes that stand for a row's values when equal rows are counted.
+
+    NULL equals NULL, NaN equals NaN and -0.0 equals 0.0, as in grouping by the columns.
+    """
+    fractions = {f.name for f in rows.schema.fields if isinstance(f.dataType, FractionalType)}
+    values = [(F.col(c) + F.lit(0) if c in fractions else F.col(c).cast("string")).alias(c) for c in columns]
+    return F.unhex(F.md5(F.to_json(F.struct(*values))))
+
+
 def landing_file_quality_report(landed: DataFrame) -> DataFrame:
     """Per landing file: rows, distinct rows, late rows, unparsable prices, missing availability.
 
-    Rows are first collapsed to distinct rows with a multiplicity (NULL
-    equals NULL and NaN equals NaN in Spark grouping), so one shuffle serves
-    both the plain and the distinct counts.
+    Rows are first counted per file and digest, so that one shuffle serves both the plain
+    and the distinct counts and carries no row's values.
     """
-    all_cols = [*EXTRACT_COLUMNS, "source_file", "arrived_at"]
-    distinct_rows = landed.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_n"))
-    bad_price = ~is_price_parsable("price")
+    digest = row_digest(landed, [*EXTRACT_COLUMNS, "source_file", "arrived_at"])
     no_availability = F.col("availability_30").isNull() | F.isnan("availability_30")
-
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, F.col("_n")).otherwise(0)).cast("bigint")
-
+    distinct_rows = landed.groupBy("source_file", digest.alias("_digest")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(is_late()).alias("_late"),
+        F.count_if(~is_price_parsable("price")).alias("_bad_price"),
+        F.count_if(no_availability).alias("_no_availability"),
+        F.min("arrived_at").alias("arrived_at"),
+    )
     return distinct_rows.groupBy("source_file").agg(
-        F.sum("_n").cast("bigint").alias("row_count"),
+        F.sum("_n").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_row_count"),
-        weighted(is_late()).alias("late_row_count"),
-        weighted(bad_price).alias("unparsed_price_count"),
-        weighted(no_availability).alias("missing_availability_count"),
+        F.sum("_late").alias("late_row_count"),
+        F.sum("_bad_price").alias("unparsed_price_count"),
+        F.sum("_no_availability").alias("missing_availability_count"),
         F.min("arrived_at").cast("timestamp_ntz").alias("first_arrived_at"),
     ).select(
         "source_file",
