@@ -86,7 +86,7 @@ def duplicate_and_conflicting_scrapes(landed: DataFrame) -> DataFrame:
     distinct rows over the 22 extract columns (file and arrival excluded).
     """
     key = ["listing_id", "scraped_date"]
-    per_row = landed.groupBy(*EXTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = landed.groupBy(*key, row_digest(landed, EXTRACT_COLUMNS).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
     rows = per_row.groupBy(*key).agg(F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
     repeated = rows.where(F.col("row_count") > 1)
     files = landed.groupBy(*key).agg(F.count_distinct("source_file").alias("files"))

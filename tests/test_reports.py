@@ -10,13 +10,17 @@ import datetime as dt
 import math
 import os
 from decimal import Decimal, ROUND_HALF_UP
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rentwise import jobs
 from rentwise.plans import quality, revenue
+from rentwise.sources import tables
 from rentwise.sources.schemas import EXTRACT_COLUMNS
 
 
@@ -231,3 +235,17 @@ def test_homes_over_a_night_cap(spark, scratch):
         found = jobs.homes_over_night_cap(spark, write_fixture(spark, os.path.join(scratch, name), rows), cap=15).collect()
         # In Alder three homes were let for 60, 50 and 15 nights.
         assert {r.area: tuple(r)[1:] for r in found} == {"Alder": (3, 2, 66.67, 80), "Birch-Vale": (2, 0, 0.0, 0)}
+
+
+def test_equal_rows_are_counted_by_digest(spark, small_dir):
+    """Copies may differ in the sign of a zero; no row's text is shuffled."""
+    landed = tables.read_table(spark, small_dir, "listing_scrapes").limit(1)
+    given = [landed.withColumn("availability_30", F.lit(v).cast("double")) for v in (0.0, -0.0, float("nan"), float("nan"), None, None, 1.0)]
+    rows = reduce(DataFrame.unionByName, given)
+    report = quality.landing_file_quality_report(rows)
+    assert [(r.row_count, r.distinct_row_count, r.missing_availability_count) for r in report.collect()] == [(7, 4, 4)]
+    repeated = quality.duplicate_and_conflicting_scrapes(rows)
+    assert [(r.row_count, r.distinct_rows, r.kind) for r in repeated.collect()] == [(7, 4, "conflict")]
+    for frame in (report, repeated):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert not any("host_name" in line for line in plan.splitlines() if "hashpartitioning" in line)
