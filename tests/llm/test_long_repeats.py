@@ -59,5 +59,17 @@ def test_index_equals_all_substrings():
         assert got.tolist() == [counts[tuple(text[i : i + 4])] > 1 for i in range(len(text))]
 
 
+def test_long_matches_are_measured_in_few_steps():
+    rng = np.random.default_rng(2)
+    passage = rng.integers(256, size=5000)
+    codes = np.concatenate([passage, [256], passage, [257]])
+    assert len(lr.suffix_order(codes)[1]) <= 9
+    index = lr.RunLengthIndex(codes)
+    for head, other, length in zip(index.heads, index.others, index.lengths, strict=True):
+        assert (codes[head : head + length] == codes[other : other + length]).all()
+        assert codes[head + length] != codes[other + length]
+    assert index.lengths.max() == 5000
+
+
 def test_empty_table(spark):
     assert lr.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
