@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions.cleaning import flag_to_int
@@ -42,7 +42,7 @@ def fact_listings(silver_listings: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def dim_host(history: DataFrame, *keep: str) -> DataFrame:
+def dim_host(history: DataFrame, *keep: Column | str) -> DataFrame:
     """Host versions with a 1/0 superhost flag and timestamp validity bounds."""
     return history.select(
         "host_id",
@@ -56,7 +56,7 @@ def dim_host(history: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def dim_property(history: DataFrame, *keep: str) -> DataFrame:
+def dim_property(history: DataFrame, *keep: Column | str) -> DataFrame:
     """Listing versions with ``property_id``, hashed from listing id and start date."""
     return history.select(
         surrogate_key("listing_id", "valid_from").alias("property_id"),
@@ -104,6 +104,11 @@ ENRICHED_COLUMNS = [
 ]
 
 
+def start_date() -> Column:
+    """Further column of a dimension: the date its version starts on, as its history has it."""
+    return F.col("valid_from").alias("start_date")
+
+
 def attach_version_started_on(facts: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """Left-join each fact to the version of its key that starts on its scrape date.
 
@@ -111,9 +116,11 @@ def attach_version_started_on(facts: DataFrame, dim: DataFrame, key: str, attrs:
     scrape date, chained without gaps), the version in force on a fact's date
     is exactly the one starting that day, so the as-of join is an equi-join
     on (key, date): one shuffle of the fact, no range condition, and a hot
-    key is spread over its dates.
+    key is spread over its dates. A dimension made with :func:`start_date` is
+    joined where its versions are, without shuffling them again.
     """
-    versions = dim.select(F.col(key), F.col("valid_from").cast("date").alias("scraped_date"), *attrs)
+    start = F.col("start_date") if "start_date" in dim.columns else F.col("valid_from").cast("date")
+    versions = dim.select(F.col(key), start.alias("scraped_date"), *attrs)
     return facts.join(versions, [key, "scraped_date"], "left")
 
 

@@ -112,15 +112,23 @@ class Warehouse:
     def dim_census(self) -> DataFrame:
         return star.dim_census(self.silver_census_persons, self.silver_census_medians)
 
+    @cached_property
+    def _host_versions(self) -> DataFrame:
+        return star.dim_host(self.host_history, star.start_date())
+
+    @cached_property
+    def _listing_versions(self) -> DataFrame:
+        return star.dim_property(self.property_history, star.start_date())
+
     @cached_property
     def enriched_fact(self) -> DataFrame:
-        return star.enriched_fact(self.fact_listings, self.dim_host, self.dim_property)
+        return star.enriched_fact(self.fact_listings, self._host_versions, self._listing_versions)
 
     @cached_property
     def enriched_fact_with_host_since(self) -> DataFrame:
-        return star.enriched_fact(self.fact_listings, self.dim_host, self.dim_property, with_host_since=True)
+        return star.enriched_fact(self.fact_listings, self._host_versions, self._listing_versions, with_host_since=True)
 
     @cached_property
     def fact_with_area(self) -> DataFrame:
         """Fact rows with only the listing version in force (area, type), no host join."""
-        return star.fact_with_listing_version(self.fact_listings, self.dim_property)
+        return star.fact_with_listing_version(self.fact_listings, self._listing_versions)

@@ -62,3 +62,15 @@ def test_marts_copy_no_rows_and_keep_no_median_per_host(spark, small_dir, name):
     text = plan_text(getattr(jobs, name)(spark, small_dir))
     assert "Expand" not in text
     assert not [line for line in text.splitlines() if "percentile" in line and "keys=" in line and "host_id" in line.split("functions=")[0]]
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("enriched_fact", 4)])
+def test_versions_and_hosts_are_shuffled_once(spark, small_dir, name, shuffles):
+    """As on tables that are too large to be broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(getattr(jobs, name)(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert text.count("Exchange hashpartitioning") == shuffles
