@@ -61,6 +61,8 @@ def kpi_groups(enriched: DataFrame, keys: Sequence[str], semantics: str) -> Data
     Rows are first summed per host and active price. The median then comes from
     prices with their counts, and hosts are counted by one marked row each, so
     neither a median buffer per host nor a copy of the rows per distinct count is made.
+    Hardly any two rows share host and price, so rows are divided by host first,
+    which serves the sums and the marks.
     """
     active = _active()
     price = F.when(active, F.col("price"))
@@ -69,7 +71,7 @@ def kpi_groups(enriched: DataFrame, keys: Sequence[str], semantics: str) -> Data
     stays = estimate_stays("availability_30")
     if semantics == CORRECTED:
         stays = F.when(active, stays)
-    per_price = enriched.groupBy(*keys, "host_id", price.alias("_price")).agg(
+    per_price = enriched.repartition(*keys, "host_id").groupBy(*keys, "host_id", price.alias("_price")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(active).alias("_active"),
         F.count(price).alias("_price_n"),
