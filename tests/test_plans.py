@@ -64,7 +64,7 @@ def test_marts_copy_no_rows_and_keep_no_median_per_host(spark, small_dir, name):
     assert not [line for line in text.splitlines() if "percentile" in line and "keys=" in line and "host_id" in line.split("functions=")[0]]
 
 
-@pytest.mark.parametrize(("name", "shuffles"), [("enriched_fact", 4), ("mart_property_type", 7)])
+@pytest.mark.parametrize(("name", "shuffles"), [("enriched_fact", 4), ("mart_property_type", 7), ("mart_property_type_corrected", 7)])
 def test_versions_and_hosts_are_shuffled_once(spark, small_dir, name, shuffles):
     """As on tables that are too large to be broadcast."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
