@@ -57,14 +57,15 @@ def suggest_nightly_price(enriched: DataFrame, property_history: DataFrame, pric
     capacity its effect; values that training never saw, and NULL, share one effect. A
     combination of all four that has many rows is then drawn towards its own mean.
     Training sees the combinations with their row counts only, however many rows there
-    are. Without any earlier price, ``untrained`` is suggested.
+    are; they are computed once and kept. Without any earlier price, ``untrained`` is suggested.
     """
-    latest = enriched.select(F.max(F.trunc("scraped_date", "month"))).scalar()
+    # Distinct months don't depend on the listing versions, so Spark leaves out their join.
+    latest = F.lit(enriched.select(F.trunc("scraped_date", "month").alias("month")).distinct().agg(F.max("month")).first()[0]).cast("date")
     capacity = F.col("accommodates").cast("string").alias("accommodates")
     attributes = [F.col(a) if a != "accommodates" else capacity for a in PROPERTY_ATTRIBUTES]
     priced = enriched.where((F.col("has_availability") == 1) & (F.col("price") > 0) & (F.trunc("scraped_date", "month") < latest))
     log_price = F.log(F.col("price").cast("double"))
-    combinations = priced.groupBy(*attributes).agg(F.avg(log_price).alias("own_mean"), F.count("*").cast("double").alias("n"))
+    combinations = priced.groupBy(*attributes).agg(F.avg(log_price).alias("own_mean"), F.count("*").cast("double").alias("n")).persist()
 
     version = F.max(F.struct("valid_from", *PROPERTY_ATTRIBUTES)).alias("v")
     of_latest = F.trunc("valid_from", "month") == latest

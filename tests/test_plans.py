@@ -74,3 +74,7 @@ def test_versions_and_hosts_are_shuffled_once(spark, small_dir, name, shuffles):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert text.count("Exchange hashpartitioning") == shuffles
+
+
+def test_suggested_prices_keep_the_learned_combinations(spark, small_dir):
+    assert "InMemoryTableScan" in plan_text(jobs.suggest_nightly_price(spark, small_dir))
