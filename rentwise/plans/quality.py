@@ -242,41 +242,38 @@ def extract_column_drift(landed: DataFrame) -> DataFrame:
     has nothing to be compared with, and numbers have no shape: both give NULL.
 
     Rows are counted per month and value before anything is compared, so that common
-    values are one row each.
+    values are one row each. Each column is read, counted and compared by itself and in its
+    own type: no row is copied for each of its columns, and numbers aren't written as text.
     """
-    month = F.to_date(load_month_of("source_file"), "MM_yyyy")
     types = {field.name: field.dataType for field in landed.schema.fields}
+    texts = [name for name in EXTRACT_COLUMNS if isinstance(types[name], StringType)]
 
-    def cell(name: str) -> Column:
-        """The column's name and value as text, NULL if missing."""
+    def by_shape(name: str) -> DataFrame:
+        """Counts of a column per month and shape of its values."""
         column = F.col(name)
-        if isinstance(types[name], StringType):
+        if name in texts:
             value = F.when(~F.trim(column).isin("", "NaN"), column)
-        elif isinstance(types[name], FractionalType):
-            value = F.when(~F.isnan(column), column + 0)  # makes -0.0 equal to 0.0
+            shape = F.regexp_replace(F.regexp_replace("value", "[0-9]+", "9"), r"\p{L}+", "a")
         else:
-            value = column
-        return F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value"))
-
-    cells = landed.select(month.alias("_month"), F.explode(F.array(*map(cell, EXTRACT_COLUMNS))).alias("cell"))
-    values = cells.groupBy("_month", "cell.column_name", "cell.value").agg(F.count("*").alias("n"))
-
-    def first_with(key: str) -> Column:
-        return F.col("_month") == F.min("_month").over(Window.partitionBy("column_name", key))
-
-    texts = [name for name in EXTRACT_COLUMNS if isinstance(types[name], StringType)]
-    shape = F.regexp_replace(F.regexp_replace("value", "[0-9]+", "9"), r"\p{L}+", "a")
-    new_rows = F.when(F.col("value").isNotNull() & first_with("value"), F.col("n")).otherwise(0)
-    shapes = (
-        values.withColumn("_new", new_rows)
-        .groupBy("_month", "column_name", F.when(F.col("column_name").isin(texts), shape).alias("shape"))
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("_missing"),
-            F.count("value").alias("_distinct"),
-            F.sum("_new").alias("_new"),
+            value = F.when(~F.isnan(column), column + 0) if isinstance(types[name], FractionalType) else column  # makes -0.0 equal to 0.0
+            shape = F.lit(None).cast("string")
+        values = landed.groupBy(load_month_of("source_file").alias("_label"), value.alias("value")).agg(F.count("*").alias("n"))
+        values = values.withColumn("_month", F.to_date("_label", "MM_yyyy"))
+        is_new = F.col("value").isNotNull() & (F.col("_month") == F.min("_month").over(Window.partitionBy("value")))
+        return (
+            values.withColumn("_new", F.when(is_new, F.col("n")).otherwise(0))
+            .groupBy("_month", F.lit(name).alias("column_name"), shape.alias("shape"))
+            .agg(
+                F.sum("n").alias("n"),
+                F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("_missing"),
+                F.count("value").alias("_distinct"),
+                F.sum("_new").alias("_new"),
+            )
         )
-        .withColumn("_new_shape", F.when(F.col("shape").isNotNull() & first_with("shape"), F.col("n")).otherwise(0))
+
+    first_month = F.min("_month").over(Window.partitionBy("column_name", "shape"))
+    shapes = reduce(DataFrame.unionByName, map(by_shape, EXTRACT_COLUMNS)).withColumn(
+        "_new_shape", F.when(F.col("shape").isNotNull() & (F.col("_month") == first_month), F.col("n")).otherwise(0)
     )
     report = shapes.groupBy("_month", "column_name").agg(*[F.sum(c).alias(c) for c in ("n", "_missing", "_distinct", "_new", "_new_shape")])
     compared = F.col("_month") > F.min("_month").over(Window.partitionBy("column_name"))

@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_month_of(source_file) -> F.Column:
     """Load month ``MM_YYYY`` of a landing file name ``MM_YYYY.csv``."""
     col = F.col(source_file) if isinstance(source_file, str) else source_file
-    return F.regexp_replace(col, r"\.csv$", "")
+    return F.when(F.endswith(col, F.lit(".csv")), F.left(col, F.length(col) - 4)).otherwise(col)
 
 
 def raw_listings_from_landed(landed: DataFrame) -> DataFrame:

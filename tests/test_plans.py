@@ -78,3 +78,7 @@ def test_versions_and_hosts_are_shuffled_once(spark, small_dir, name, shuffles):
 
 def test_suggested_prices_keep_the_learned_combinations(spark, small_dir):
     assert "InMemoryTableScan" in plan_text(jobs.suggest_nightly_price(spark, small_dir))
+
+
+def test_drift_copies_no_row_for_each_column(spark, small_dir):
+    assert "Generate" not in plan_text(jobs.extract_column_drift(spark, small_dir))
