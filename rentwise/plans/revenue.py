@@ -31,14 +31,30 @@ def _rounded(total: Column) -> Column:
     return round_div(total, F.lit(1), num_scale=2)
 
 
+#: Months that are marked by the bits of one number.
+MONTHS_MARKED = 60
+
+
 def listing_revenue(fact: DataFrame) -> DataFrame:
-    """Per listing: rows, active rows, active months and total estimated revenue."""
-    active_month = F.when(_active(), month_index("scraped_date"))
-    return fact.groupBy("listing_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(_active()).alias("active_rows"),
-        F.count_distinct(active_month).cast("int").alias("active_months"),
-        _rounded(F.sum(counted_revenue())).alias("revenue"),
+    """Per listing: rows, active rows, active months and total estimated revenue.
+
+    Hardly any two rows share listing and month, so rows are divided by listing first, without
+    grouping them by month. A listing's active months are then bits of a number for every
+    MONTHS_MARKED months, and a task holds one group for each of its listings, not for each row.
+    """
+    rows = fact.select("listing_id", _active().alias("_active"), month_index("scraped_date").alias("_m"), counted_revenue().alias("_revenue"))
+    month = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_m") % MONTHS_MARKED)
+    spans = rows.repartition("listing_id").groupBy("listing_id", F.floor(F.col("_m") / MONTHS_MARKED).alias("_span")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if("_active").alias("_active_rows"),
+        F.bit_or(F.when(F.col("_active"), month)).alias("_months"),
+        F.sum("_revenue").alias("_revenue"),
+    )
+    return spans.groupBy("listing_id").agg(
+        F.sum("_rows").alias("row_count"),
+        F.sum("_active_rows").alias("active_rows"),
+        F.coalesce(F.sum(F.bit_count("_months")), F.lit(0)).cast("int").alias("active_months"),
+        _rounded(F.sum("_revenue")).alias("revenue"),
     )
 
 

@@ -82,3 +82,7 @@ def test_suggested_prices_keep_the_learned_combinations(spark, small_dir):
 
 def test_drift_copies_no_row_for_each_column(spark, small_dir):
     assert "Generate" not in plan_text(jobs.extract_column_drift(spark, small_dir))
+
+
+def test_revenue_divides_rows_by_listing_once(spark, small_dir):
+    assert plan_text(jobs.listing_revenue(spark, small_dir)).count("Exchange hashpartitioning") == 1

@@ -217,6 +217,15 @@ def test_price_of_exactly_five_medians_is_no_outlier(spark):
     assert [r.listing_id for r in revenue.price_outliers_by_area_month(facts).collect()] == [4]
 
 
+def test_active_months_of_a_listing_are_counted_once(spark):
+    """Also over more months than one number marks, and for listings that were never active."""
+    days = [dt.date(2010 + i // 12, i % 12 + 1, 1) for i in range(130)]
+    rows = [(1, day, Decimal("1.50"), 29, 1) for day in [*days, *days]] + [(2, days[0], Decimal("1.50"), 29, 0), (2, days[1], None, 29, None)]
+    facts = spark.createDataFrame(rows, "listing_id long, scraped_date date, price decimal(32,2), availability_30 int, has_availability int")
+    found = {tuple(r) for r in revenue.listing_revenue(facts).collect()}
+    assert found == {(1, 260, 260, 130, 390.0), (2, 2, 0, 0, None)}
+
+
 def test_new_values_and_formats_show_as_drift(spark, scratch):
     from fixtures import write_fixture
 
