@@ -59,13 +59,19 @@ def listing_revenue(fact: DataFrame) -> DataFrame:
 
 
 def host_portfolio(enriched: DataFrame) -> DataFrame:
-    """Per host: listings, areas, active months, revenue, and single or multi class."""
+    """Per host: listings, areas, active months, revenue, and single or multi class.
+
+    Rows are divided by host and listing before anything is counted. So a task doesn't hold the
+    groups for three distinct counts while it still joins versions, and a listing's rows,
+    which mostly share their area, become one group for each count early.
+    """
     active_month = F.when(_active(), month_index("scraped_date"))
-    out = enriched.groupBy("host_id").agg(
+    rows = enriched.select("host_id", "listing_id", "listing_neighbourhood", active_month.alias("_month"), counted_revenue().alias("_revenue"))
+    out = rows.repartition("host_id", "listing_id").groupBy("host_id").agg(
         F.count_distinct("listing_id").alias("listings"),
         F.count_distinct("listing_neighbourhood").alias("areas"),
-        F.count_distinct(active_month).cast("int").alias("active_months"),
-        _rounded(F.sum(counted_revenue())).alias("revenue"),
+        F.count_distinct("_month").cast("int").alias("active_months"),
+        _rounded(F.sum("_revenue")).alias("revenue"),
     )
     return out.withColumn("portfolio", F.when(F.col("listings") == 1, F.lit("single")).otherwise(F.lit("multi")))
 

@@ -86,3 +86,9 @@ def test_drift_copies_no_row_for_each_column(spark, small_dir):
 
 def test_revenue_divides_rows_by_listing_once(spark, small_dir):
     assert plan_text(jobs.listing_revenue(spark, small_dir)).count("Exchange hashpartitioning") == 1
+
+
+def test_portfolio_counts_after_versions_are_joined(spark, small_dir):
+    """The groups of its distinct counts aren't made in the tasks that join versions."""
+    text = plan_text(jobs.host_portfolio(spark, small_dir))
+    assert "REPARTITION_BY_COL" in text[text.index("Expand") : text.index("Join")]
